@@ -18,6 +18,7 @@ from agrolake.functions.keyed_draw import DEFAULT_SEED, SPLIT_CUTS, SPLIT_LABELS
 from agrolake.operators import catalog as cat
 from agrolake.session import run_dir
 from agrolake.sources.handoff import catalog_csv_write, handoff_csv_read
+from agrolake.sources.listing import list_files
 from agrolake.sources.tables import read_table
 
 
@@ -133,3 +134,44 @@ def suspect_images(spark: SparkSession, tables_dir: str, root: str = cat.DEFAULT
     hidden = F.col("filename").startswith(".")
     return (images.filter(zero | hidden)
             .select("file_path", "size_bytes", zero.alias("zero_bytes"), hidden.alias("hidden_name")))
+
+
+def catalog_from_tree(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
+                      partitions: int | None = None) -> DataFrame:
+    """Catalog straight from a folder tree: every file below ``root`` at any depth,
+    hidden and empty files included, without reading any file content.  The
+    listing holds each path once, so the catalog needs no shuffle."""
+    listing = list_files(spark, root, partitions)
+    return cat.image_catalog(listing, root=root, seed=seed, dedupe=False)
+
+
+def extend_catalog(spark: SparkSession, catalog_path: str, listing: DataFrame,
+                   root: str = cat.DEFAULT_ROOT, seed: int = DEFAULT_SEED) -> int:
+    """Append to a written catalog the images of ``listing`` it does not hold yet.
+
+    Existing rows are never rewritten, and a path already present is never
+    added again, so no image moves to another split.  The catalog is a parquet
+    table; returns the number of rows appended.
+    """
+    new = cat.image_catalog(listing, root=root, seed=seed)
+    if _exists(spark, catalog_path):
+        have = spark.read.parquet(catalog_path).select("file_path")
+        new = new.join(have, "file_path", "left_anti").select(*cat.CATALOG_COLUMNS)
+    obs = Observation("appended")
+    new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(catalog_path)
+    return int(obs.get["n"])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def image_catalog_incremental(spark: SparkSession, tables_dir: str, catalog_path: str | None = None,
+                              root: str = cat.DEFAULT_ROOT, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Extend the written catalog with every listed image it does not hold yet;
+    returns the whole catalog as written."""
+    path = catalog_path or run_dir(spark, "image_catalog_incremental") + "/catalog"
+    extend_catalog(spark, path, _files(spark, tables_dir), root, seed)
+    return spark.read.parquet(path).select(*cat.CATALOG_COLUMNS)

@@ -66,11 +66,13 @@ def sensor_failed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failed_responses(checked_responses(responses(spark, tables_dir)))
 
 
-def ingest_readings(checked: DataFrame, seed: int = keyed_draw.DEFAULT_SEED) -> DataFrame:
+def ingest_readings(checked: DataFrame, seed: int = keyed_draw.DEFAULT_SEED, dedupe: bool = True) -> DataFrame:
     """One reading per element of ``time`` of each distinct accepted response,
-    with the soil pH placeholder; overlapping responses all keep their rows."""
-    acc = (pl.accepted(checked).select("response_id", "sensor_id", "hours")
-           .dropDuplicates(["response_id"]))
+    with the soil pH placeholder; overlapping responses all keep their rows.
+    ``dedupe=False`` skips removing copies for input already unique per response."""
+    acc = pl.accepted(checked).select("response_id", "sensor_id", "hours")
+    if dedupe:
+        acc = acc.dropDuplicates(["response_id"])
     rows = acc.select("response_id", "sensor_id", F.inline("hours"))
     rows = rows.withColumn("soil_ph", soil_ph(F.col("sensor_id"), F.col("timestamp"), seed))
     return rows.select(*INGEST_COLUMNS)
