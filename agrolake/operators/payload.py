@@ -48,45 +48,68 @@ def _let(value: str, var: str, body: str) -> str:
     return f"get(transform(array({value}), {var} -> {body}), 0)"
 
 
+# schema_of_variant of an array whose elements are all numbers or nulls.
+_NUMERIC_ARRAY = r"^ARRAY<(VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\\(\\d+,\\d+\\))>$"
+
+HOUR_STRUCT = "struct<timestamp: string, " + ", ".join(f"{c}: double" for c in READING_MEASURES) + ">"
+
+
+def _measure_sql(i: int, m: str) -> str:
+    """struct<ok: boolean, d: array<double>> for one measure array, null when absent.
+
+    One ``schema_of_variant`` pass over the array decides the common case (all
+    numbers or nulls) and the whole array is cast at once; only a mixed array
+    is checked element by element, and only within the length of ``time``.
+    """
+    raw = f"h.{m}"
+    slow = _let(f"try_variant_get({raw}, '$', 'array<variant>')", f"av{i}",
+                f"named_struct('ok', NOT exists(slice(av{i}, 1, n), x -> NOT {_is_number_or_null('x')}), "
+                f"'d', transform(av{i}, x -> try_variant_get(x, '$', 'double')))")
+    return (f"CASE WHEN schema_of_variant({raw}) RLIKE '{_NUMERIC_ARRAY}' "
+            f"THEN named_struct('ok', true, 'd', try_variant_get({raw}, '$', 'array<double>')) "
+            f"WHEN schema_of_variant({raw}) LIKE 'ARRAY<%' THEN {slow} END")
+
+
 def check_payload_sql(body_col: str = "body", status_col: str = "status_code") -> str:
-    """SQL of a struct<problem: string, hours: array<struct>> for one response."""
+    """SQL of a struct<problem, n_hours, hours> for one response (null unless status 200)."""
     hourly_struct = "struct<time: variant, " + ", ".join(f"{m}: variant" for m in MEASURES) + ">"
-    arrays = "named_struct('t', try_variant_get(h.time, '$', 'array<variant>'), " + ", ".join(
-        f"'m{i}', try_variant_get(h.{m}, '$', 'array<variant>')" for i, m in enumerate(MEASURES)) + ")"
-    ms = [f"a.m{i}" for i in range(len(MEASURES))]
-    missing = " OR ".join(f"{m} IS NULL" for m in ms)
-    short = " OR ".join(f"size({m}) < size(a.t)" for m in ms)
-    bad_value = " OR ".join(
-        f"exists(slice({m}, 1, size(a.t)), x -> NOT {_is_number_or_null('x')})" for m in ms)
+    time_sql = ("CASE WHEN schema_of_variant(h.time) IN ('ARRAY<STRING>', 'ARRAY<VOID>') "
+                "THEN named_struct('ok', true, 't', try_variant_get(h.time, '$', 'array<string>')) "
+                "WHEN schema_of_variant(h.time) LIKE 'ARRAY<%' "
+                "THEN named_struct('ok', false, 't', CAST(NULL AS array<string>)) END")
+    n_sql = "CASE WHEN tt.t IS NULL THEN 0 ELSE size(tt.t) END"
+    measures = "named_struct(" + ", ".join(f"'m{i}', {_measure_sql(i, m)}" for i, m in enumerate(MEASURES)) + ")"
+    ms = [f"mm.m{i}" for i in range(len(MEASURES))]
     problem = f"""CASE WHEN top IS NULL THEN 'invalid_json'
              WHEN h IS NULL THEN 'missing_hourly'
-             WHEN a.t IS NULL THEN 'missing_time'
-             WHEN exists(a.t, x -> coalesce(schema_of_variant(x), 'VOID') <> 'STRING') THEN 'bad_time'
-             WHEN {missing} THEN 'missing_measure'
-             WHEN {short} THEN 'short_measure'
-             WHEN {bad_value} THEN 'bad_value'
+             WHEN tt IS NULL THEN 'missing_time'
+             WHEN NOT tt.ok OR size(array_compact(tt.t)) < n THEN 'bad_time'
+             WHEN {" OR ".join(f"{m} IS NULL" for m in ms)} THEN 'missing_measure'
+             WHEN {" OR ".join(f"size({m}.d) < n" for m in ms)} THEN 'short_measure'
+             WHEN {" OR ".join(f"NOT {m}.ok" for m in ms)} THEN 'bad_value'
         END"""
-    fields = ", ".join(
-        f"'{MEASURE_COLUMNS[m]}', try_variant_get(get(a.m{i}, i), '$', 'double')" for i, m in enumerate(MEASURES))
-    hours = f"transform(a.t, (x, i) -> named_struct('pos', i, 'timestamp', variant_get(x, '$', 'string'), {fields}))"
-    result = f"named_struct('problem', p, 'hours', CASE WHEN p IS NULL THEN {hours} END)"
+    zipped = "arrays_zip(tt.t, " + ", ".join(f"slice({m}.d, 1, n)" for m in ms) + ")"
+    result = (f"named_struct('problem', p, 'n_hours', CASE WHEN p IS NULL THEN n END, "
+              f"'hours', CASE WHEN p IS NULL THEN CAST({zipped} AS array<{HOUR_STRUCT}>) END)")
     expr = _let(f"try_parse_json({body_col})", "v",
                 _let("try_variant_get(v, '$', 'struct<hourly: variant>')", "top",
                      _let(f"try_variant_get(top.hourly, '$', '{hourly_struct}')", "h",
-                          _let(arrays, "a", _let(problem, "p", result)))))
+                          _let(time_sql, "tt",
+                               _let(n_sql, "n",
+                                    _let(measures, "mm", _let(problem, "p", result)))))))
     return f"CASE WHEN {status_col} <=> 200 THEN {expr} END"
 
 
 def check_payloads(responses: DataFrame, body_col: str = "body", status_col: str = "status_code") -> DataFrame:
     """Adds ``problem`` (first payload problem, null when the body is valid or the
     status is not 200), ``n_hours`` (length of ``time`` when valid) and ``hours``
-    (array of structs pos, timestamp and the four measures as double, when valid).
+    (array of structs timestamp and the four measures as double, when valid).
     """
     chk = F.expr(check_payload_sql(body_col, status_col))
     return (responses.withColumn("_chk", chk)
             .withColumn("problem", F.col("_chk.problem"))
             .withColumn("hours", F.col("_chk.hours"))
-            .withColumn("n_hours", F.when(F.col("hours").isNotNull(), F.size("hours")))
+            .withColumn("n_hours", F.col("_chk.n_hours"))
             .drop("_chk"))
 
 
@@ -110,5 +133,10 @@ def failed(checked: DataFrame, status_col: str = "status_code") -> DataFrame:
 def hourly_explode(checked: DataFrame, keep: tuple[str, ...] = ("response_id", "sensor_id")) -> DataFrame:
     """One row per element of ``time`` of each accepted response: ``keep`` columns,
     pos, timestamp (time text unchanged) and the four measures as double."""
-    return (accepted(checked)
-            .select(*keep, F.inline("hours")))
+    # ``hours`` is null unless the response is accepted, so no filter is needed
+    # before the generator; an outer generator has no inferred filter either.
+    # Both would otherwise be pushed below the check and evaluate it again.
+    return (checked
+            .select(*keep, F.posexplode_outer("hours"))
+            .filter(F.col("pos").isNotNull())
+            .select(*keep, "pos", "col.*"))
