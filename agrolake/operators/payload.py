@@ -41,7 +41,7 @@ def _let(value: str, var: str, body: str) -> str:
 
     Catalyst substitutes column aliases into filters it pushes down (including
     the one it infers for a generator), which would repeat the JSON parse at
-    every reference.  A lambda variable cannot be substituted, so binding each
+    every use.  A lambda variable cannot be substituted, so binding each
     intermediate value through a one-element ``transform`` keeps every step
     evaluated once per row, however the plan is rewritten.
     """
