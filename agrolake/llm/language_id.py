@@ -11,7 +11,6 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agrolake.llm.labelled import fold, train
-from agrolake.llm.text_arrays import slices
+from agrolake.llm.text_arrays import letters, slices
 from agrolake.sources.tables import read_table
 
 #: First code point of each script's range; a range ends where the next starts.
@@ -39,11 +38,6 @@ BITS = 17
 BLOCK = 64
 
 
-@cache
-def _letters() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(0x20000)])
-
-
 @dataclass
 class Model:
     """Log chance of each hashed trigram by language, and which languages a script allows."""
@@ -61,7 +55,7 @@ def letter_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
     codes = np.frombuffer(("\n".join(rows) + "\n").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     if len(codes) != offsets[-1]:  # lower case made some letter longer
         codes = np.frombuffer("\n".join([*("".join(c.lower()[0] for c in x) for x in rows), ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = np.where(codes < 0x20000, _letters()[np.minimum(codes, 0x1FFFF)], codes < 0xE0000)
+    letter = letters(codes)
     shown = np.concatenate([[0], np.where(letter, codes, 0), [0]]).astype(np.uint32)
     edge = np.flatnonzero(np.diff(letter.astype(np.int8), prepend=0, append=0))
     starts, ends = edge[::2], edge[1::2]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,16 @@ def distinct(keys: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarra
     return keys[at], rows[at], np.diff(np.append(at, len(keys)))
 
 
+@cache
+def _letter_table() -> np.ndarray:
+    return np.array([chr(c).isalpha() for c in range(0x20000)])
+
+
+def letters(codes: np.ndarray) -> np.ndarray:
+    """Which code points are letters; those of the later planes of rare ideographs all are."""
+    return np.where(codes < 0x20000, _letter_table()[np.minimum(codes, 0x1FFFF)], codes < 0xE0000)
+
+
 def flat_chars(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Code points of all rows, in lower case, and the offset of each row; null is empty."""
     texts = [(x or "").lower() for x in column.to_pylist()]

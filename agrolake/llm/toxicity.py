@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.llm.labelled import fold, row_sums, scored, sigmoid, train, training_sample
-from agrolake.llm.text_arrays import distinct, flat_chars, slices
+from agrolake.llm.text_arrays import distinct, flat_chars, letters, slices
 from agrolake.sources.tables import read_table
 
 #: Features are hashed to so many bits.
 BITS = 20
-SIZES = (4, 5)
+SIZES = (4, 6)
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed character n-grams of each row, each once: feature and row."""
+    """Hashed character n-grams of each row, each once: feature and row.  Whatever isn't a
+    letter is a space, so that an n-gram tells how a word starts or ends."""
     codes, offsets = flat_chars(texts)
+    codes = np.where(letters(codes), codes, np.uint32(32))
     lengths, parts, owners = np.diff(offsets), [], []
     row = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
     for size in SIZES:
@@ -39,7 +41,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct(np.concatenate(parts)[order], rows[order], len(texts))[:2]
 
 
-def fit(sample: pa.Table, smoothing: float = 20.0, least: float = 1.0, l2: float = 1e-4, steps: int = 150) -> bytes:
+def fit(sample: pa.Table, smoothing: float = 40.0, least: float = 1.0, l2: float = 1e-4, steps: int = 150) -> bytes:
     """Weight of each hashed n-gram times its ratio; the last one is the bias.  Ratios under
     ``least`` count as none; ``smoothing`` draws those of rare n-grams to 0."""
     found, start = [], 0
