@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text form of an hour in API payloads and handoff files.
-HOUR_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm"
-
 
 def parse_hour(text: Column) -> Column:
     """Zone-less hour from 'YYYY-MM-DDTHH:MM' or 'YYYY-MM-DD HH:MM:SS' text; null if unreadable.
@@ -20,7 +17,8 @@ def parse_hour(text: Column) -> Column:
 
 def hour_text(hour: Column) -> Column:
     """Canonical 'YYYY-MM-DDTHH:MM' text of an hour."""
-    return F.date_format(hour, HOUR_TEXT_FORMAT)
+    text = hour.cast("string")  # formatting functions would go through the session's time zone
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 5))
 
 
 def trim_ws(text: Column) -> Column:

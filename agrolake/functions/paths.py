@@ -30,7 +30,8 @@ def relative_path(path: Column, root: str) -> Column:
 
 def folder_path(rel: Column) -> Column:
     """Folders between the root and the file name, '' for a file directly under the root."""
-    return F.regexp_extract(rel, r"^(.*)/[^/]*$", 1)
+    kept = F.length(rel) - F.length(file_name(rel)) - 1
+    return F.when(kept > 0, F.substring(rel, F.lit(1), kept)).otherwise("")
 
 
 def extension(name: Column) -> Column:

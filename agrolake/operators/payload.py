@@ -10,7 +10,7 @@ number) without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Hourly payload arrays, in the order of the sensor table's measure columns.
@@ -70,6 +70,21 @@ def _measure_sql(i: int, m: str) -> str:
             f"WHEN schema_of_variant({raw}) LIKE 'ARRAY<%' THEN {slow} END")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """A body that repeats a key is still JSON, and the last value counts; Spark refuses it by default."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def json_value_sql(body_col: str = "body") -> str:
+    """SQL of the one JSON value that a body holds, as a variant; null for anything else.
+
+    The parser stops after the first value.  Inside brackets, text that follows it is
+    an error, or makes a second element.
+    """
+    elements = f"try_variant_get(try_parse_json(concat('[', {body_col}, ']')), '$', 'array<variant>')"
+    return _let(elements, "parsed", "if(size(parsed) = 1, parsed[0], null)")
+
+
 def check_payload_sql(body_col: str = "body", status_col: str = "status_code") -> str:
     """SQL of a struct<problem, n_hours, hours> for one response (null unless status 200)."""
     hourly_struct = "struct<time: variant, " + ", ".join(f"{m}: variant" for m in MEASURES) + ">"
@@ -91,7 +106,7 @@ def check_payload_sql(body_col: str = "body", status_col: str = "status_code") -
     zipped = "arrays_zip(tt.t, " + ", ".join(f"slice({m}.d, 1, n)" for m in ms) + ")"
     result = (f"named_struct('problem', p, 'n_hours', CASE WHEN p IS NULL THEN n END, "
               f"'hours', CASE WHEN p IS NULL THEN CAST({zipped} AS array<{HOUR_STRUCT}>) END)")
-    expr = _let(f"try_parse_json({body_col})", "v",
+    expr = _let(json_value_sql(body_col), "v",
                 _let("try_variant_get(v, '$', 'struct<hourly: variant>')", "top",
                      _let(f"try_variant_get(top.hourly, '$', '{hourly_struct}')", "h",
                           _let(time_sql, "tt",
@@ -105,6 +120,7 @@ def check_payloads(responses: DataFrame, body_col: str = "body", status_col: str
     status is not 200), ``n_hours`` (length of ``time`` when valid) and ``hours``
     (array of structs timestamp and the four measures as double, when valid).
     """
+    allow_repeated_keys(responses.sparkSession)
     chk = F.expr(check_payload_sql(body_col, status_col))
     return (responses.withColumn("_chk", chk)
             .withColumn("problem", F.col("_chk.problem"))

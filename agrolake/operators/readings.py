@@ -53,7 +53,7 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
     Written as ``max(struct(order..., values...))``, an aggregate that combines
     on the map side before the shuffle, so neither repeated rows nor a hot key
-    reach the reducer whole, and no row ordering of a group is materialised.
+    reach the reducer whole.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],

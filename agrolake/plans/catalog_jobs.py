@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from agrolake.functions import paths
 from agrolake.functions.keyed_draw import DEFAULT_SEED, SPLIT_CUTS, SPLIT_LABELS
 from agrolake.operators import catalog as cat
-from agrolake.session import run_dir
+from agrolake.session import path_exists, report_counts, run_dir
 from agrolake.sources.handoff import catalog_csv_write, handoff_csv_read
 from agrolake.sources.listing import list_files
 from agrolake.sources.tables import read_table
@@ -45,12 +45,12 @@ def image_catalog_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Labelled catalog of the listed images with a repeatable split, handed off as CSV.
 
     The CSV folder replaces earlier output; the number of images is counted
-    while writing and logged.  Returns the handoff as read back.
+    while writing, logged, and written beside it.  Returns the handoff as read back.
     """
     path = out_dir or run_dir(spark, "image_catalog") + "/image_catalog.csv"
     catalog = cat.image_catalog(_files(spark, tables_dir), root=root, seed=seed)
     handoff = write_catalog(catalog, path)
-    spark.sparkContext.setJobDescription(f"image catalog: {handoff.n_images} images in {path}")
+    report_counts(spark, path, n_images=handoff.n_images)
     return handoff_csv_read(spark, path, "catalog", multi_line=True)
 
 
@@ -100,7 +100,7 @@ def split_balance(spark: SparkSession, tables_dir: str, root: str = cat.DEFAULT_
 def filename_collisions(spark: SparkSession, tables_dir: str, root: str = cat.DEFAULT_ROOT) -> DataFrame:
     """Image file names found in more than one folder."""
     images = cat.labelled_images(_files(spark, tables_dir), root=root)
-    folder = F.regexp_extract(F.col("file_path"), r"^(.*)/[^/]*$", 1)
+    folder = paths.folder_path(F.col("file_path"))
     per_folder = (images.groupBy("filename", folder.alias("folder_dir"))
                   .agg(F.count(F.lit(1)).alias("n")))
     return (per_folder.groupBy("filename")
@@ -154,24 +154,10 @@ def extend_catalog(spark: SparkSession, catalog_path: str, listing: DataFrame,
     table; returns the number of rows appended.
     """
     new = cat.image_catalog(listing, root=root, seed=seed)
-    if _exists(spark, catalog_path):
+    if path_exists(spark, catalog_path):
         have = spark.read.parquet(catalog_path).select("file_path")
         new = new.join(have, "file_path", "left_anti").select(*cat.CATALOG_COLUMNS)
     obs = Observation("appended")
     new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(catalog_path)
     return int(obs.get["n"])
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def image_catalog_incremental(spark: SparkSession, tables_dir: str, catalog_path: str | None = None,
-                              root: str = cat.DEFAULT_ROOT, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Extend the written catalog with every listed image it does not hold yet;
-    returns the whole catalog as written."""
-    path = catalog_path or run_dir(spark, "image_catalog_incremental") + "/catalog"
-    extend_catalog(spark, path, _files(spark, tables_dir), root, seed)
-    return spark.read.parquet(path).select(*cat.CATALOG_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from agrolake.plans.weather_jobs import (archive_responses, checked_responses, run_sensor_ingest,
                                          sites as read_sites)
+from agrolake.session import path_exists
 from agrolake.sources import weather_api
 from agrolake.sources.weather_api import Transport
 
@@ -71,7 +72,7 @@ def fetch_retry_rounds(spark: SparkSession, sites: DataFrame, log_path: str, tra
             break
         fetched = fetch_once(spark, pending, transport, f"{out_dir}/round={r}", concurrency)
         archive_responses(spark, fetched.select(*LOG_COLUMNS), log_path)
-    attempts = (spark.read.parquet(f"{out_dir}") if _has_rounds(spark, out_dir)
+    attempts = (spark.read.parquet(f"{out_dir}") if path_exists(spark, out_dir)
                 else spark.createDataFrame([], "sensor_id string, round int, status_code int, fetched_at timestamp_ntz"))
     per_site = (attempts.groupBy("sensor_id")
                 .agg(F.count(F.lit(1)).alias("n_retries"),
@@ -83,9 +84,3 @@ def fetch_retry_rounds(spark: SparkSession, sites: DataFrame, log_path: str, tra
                     F.col("_last.status_code").alias("last_retry_status"),
                     F.col("_last.fetched_at").alias("last_retry_at")))
 
-
-def _has_rounds(spark: SparkSession, out_dir: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)

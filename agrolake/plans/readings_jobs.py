@@ -48,16 +48,12 @@ def daily_summary(latest_rows: DataFrame) -> DataFrame:
 
 
 def latest_by_day(rows: DataFrame) -> DataFrame:
-    """Latest value per sensor hour, clustered by (sensor_id, day).
+    """Latest value per sensor hour, with its ``day``.
 
-    Shuffling once on (sensor_id, day) serves both the per-hour selection
-    (grouped by sensor_id, day, hour) and any per-day aggregate after it, so a
-    daily report costs one exchange.  A (sensor, day) group holds at most 24
-    hours times the overlapping exports, so a hot sensor cannot build a large
-    group.
+    Overlapping exports are combined before the shuffle, so a sensor that is exported
+    often sends no more rows than any other.
     """
     rows = handoff_rows(rows).withColumn("day", F.to_date("hour"))
-    rows = rows.repartition("sensor_id", "day")
     return latest(rows, ["sensor_id", "day", "hour"], ["exported_at", "source_file"],
                   [*HANDOFF_MEASURES, "source_file", "exported_at"])
 
@@ -92,8 +88,7 @@ def hour_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     present = handoff_rows(readings(spark, tables_dir)).select("sensor_id", "hour").distinct()
     nxt = F.lead("hour").over(Window.partitionBy("sensor_id").orderBy("hour"))
     steps = present.withColumn("next_hour", nxt).filter(F.col("next_hour").isNotNull())
-    diff_h = ((F.unix_micros(F.col("next_hour").cast("timestamp")) -
-               F.unix_micros(F.col("hour").cast("timestamp"))) / 3600000000).cast("bigint")
+    diff_h = F.expr("cast(cast(next_hour - hour as interval hour) as bigint)")
     return (steps.withColumn("d", diff_h).filter(F.col("d") > 1)
             .select("sensor_id",
                     (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),

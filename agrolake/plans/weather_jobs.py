@@ -3,8 +3,8 @@
 The response log may hold copies of a row (same response_id, same content).
 Jobs whose result does not depend on multiplicity (latest values, per-key
 min/max, distinct counts) skip de-duplication altogether; jobs that emit one
-row per response de-duplicate a narrow projection after the body is parsed,
-so the JSON text itself is never shuffled.
+row per response de-duplicate a narrow projection after the body is parsed.
+Only the archive, which keeps the JSON text, shuffles it.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from agrolake.functions import keyed_draw
 from agrolake.operators import payload as pl
-from agrolake.operators.readings import SENSOR_TABLE_COLUMNS, latest, soil_ph
-from agrolake.session import run_dir
+from agrolake.operators.readings import SENSOR_TABLE_COLUMNS, latest, ph_fill, sensor_project, soil_ph
+from agrolake.session import path_exists, report_counts, run_dir
 from agrolake.sources.handoff import sensor_csv_write
 from agrolake.sources.tables import read_table
 
@@ -26,6 +26,7 @@ FAILED_COLUMNS = ("response_id", "sensor_id", "status_code", "reason", "error")
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pl.allow_repeated_keys(spark)
     return read_table(spark, tables_dir, "weather_responses")
 
 
@@ -74,8 +75,7 @@ def ingest_readings(checked: DataFrame, seed: int = keyed_draw.DEFAULT_SEED, ded
     if dedupe:
         acc = acc.dropDuplicates(["response_id"])
     rows = acc.select("response_id", "sensor_id", F.inline("hours"))
-    rows = rows.withColumn("soil_ph", soil_ph(F.col("sensor_id"), F.col("timestamp"), seed))
-    return rows.select(*INGEST_COLUMNS)
+    return sensor_project(ph_fill(rows, seed), extra=("response_id",))
 
 
 @dataclass
@@ -124,11 +124,11 @@ def run_sensor_ingest(spark: SparkSession, log: DataFrame, out_dir: str,
 def sensor_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                   seed: int = keyed_draw.DEFAULT_SEED) -> DataFrame:
     """Logged responses -> hourly sensor table with soil pH placeholder, CSV
-    handoff and failure side table.  Returns the written readings."""
+    handoff and failure side table.  Logs the number of readings and keeps it beside
+    them.  Returns the written readings."""
     run = run_sensor_ingest(spark, responses(spark, tables_dir), out_dir or run_dir(spark, "sensor_ingest"),
                             seed=seed)
-    spark.sparkContext.setJobDescription(
-        f"sensor ingest: {run.n_readings} readings, {run.n_failed} failed responses")
+    report_counts(spark, run.readings_path, n_readings=run.n_readings, n_failed=run.n_failed)
     return spark.read.parquet(run.readings_path)
 
 
@@ -153,18 +153,12 @@ def site_latest_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | No
                          seed: int = keyed_draw.DEFAULT_SEED) -> DataFrame:
     """The handoff each run of a one-site job would leave: per sensor, the rows of
     its most recent accepted response only, written as a CSV folder."""
-    checked = checked_responses(responses(spark, tables_dir))
-    acc = pl.accepted(checked)
-    winners = latest(acc.select("sensor_id", "fetched_at", "response_id"), ["sensor_id"],
-                     ["fetched_at", "response_id"], ["response_id"]).select("response_id")
-    rows = (acc.select("response_id", "sensor_id", "hours")
-            .join(winners, "response_id", "left_semi")
-            .dropDuplicates(["response_id"])
-            .select("sensor_id", F.inline("hours")))
-    rows = rows.withColumn("soil_ph", soil_ph(F.col("sensor_id"), F.col("timestamp"), seed))
-    snapshot = rows.select(*SENSOR_TABLE_COLUMNS)
-    path = out_dir or run_dir(spark, "site_latest_snapshot") + "/sensor_data.csv"
-    sensor_csv_write(snapshot, path)
+    checked = pl.accepted(checked_responses(responses(spark, tables_dir)))
+    last = latest(checked, ["sensor_id"], ["fetched_at", "response_id"], ["hours"])
+    base = run_dir(spark, "site_latest_snapshot")
+    sensor_project(ph_fill(last.select("sensor_id", F.inline("hours")), seed)).write.parquet(f"{base}/rows")
+    snapshot = spark.read.parquet(f"{base}/rows")
+    sensor_csv_write(snapshot, out_dir or f"{base}/sensor_data.csv")
     return snapshot
 
 
@@ -248,37 +242,33 @@ EXPECTED_KEYS = ("hourly", "hourly.time", "hourly.temperature_2m", "hourly.relat
 def payload_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys carried by status-200 JSON-object bodies, top level and inside ``hourly``."""
     log = responses(spark, tables_dir).filter(F.col("status_code") == 200).select("response_id", "body")
-    v = F.expr("try_parse_json(body)")
-    keyed = (log.withColumn("_v", v)
-             .withColumn("_top", F.expr("map_keys(try_variant_get(_v, '$', 'map<string, variant>'))"))
-             .filter(F.col("_top").isNotNull())
-             .withColumn("_hk", F.expr(
-                 "transform(coalesce(map_keys(try_variant_get(_v, '$.hourly', 'map<string, variant>')), "
-                 "array()), k -> concat('hourly.', k))"))
-             .select("response_id", F.explode(F.array_distinct(F.concat("_top", "_hk"))).alias("key_path"))
-             .distinct())
+    # The parsed body is a lambda's variable, so both levels of keys come from one parse.
+    paths = f"""array_distinct(transform(array({pl.json_value_sql()}), v -> concat(
+        map_keys(try_variant_get(v, '$', 'map<string, variant>')),
+        transform(coalesce(map_keys(try_variant_get(v, '$.hourly', 'map<string, variant>')), array()),
+                  k -> concat('hourly.', k))))[0])"""
+    keyed = (log.select("response_id", F.explode_outer(F.expr(paths)).alias("key_path"))
+             .filter(F.col("key_path").isNotNull()).distinct())
     return (keyed.groupBy("key_path").agg(F.count(F.lit(1)).alias("n_responses"))
             .withColumn("expected", F.col("key_path").isin(*EXPECTED_KEYS)))
 
 
-def archive_responses(spark: SparkSession, log: DataFrame, archive_path: str) -> int:
+def archive_responses(spark: SparkSession, log: DataFrame, archive_path: str, files_per_day: int = 4) -> int:
     """Append each response of ``log`` to the archive exactly once.
 
     The archive is partitioned by ``fetch_day``.  Rows already archived (same
     response_id) are skipped, so appending the same input again adds nothing;
-    only the fetch days present in ``log`` are read back for that check.
-    Returns the number of rows appended.
+    only the fetch days present in ``log`` are read back for that check.  A day gets
+    at most ``files_per_day`` files from each call.  Returns the number of rows appended.
     """
     new = (log.select("response_id", "sensor_id", "fetched_at", "status_code", "body", "error")
-           .dropDuplicates(["response_id"])
            .withColumn("fetch_day", F.to_date("fetched_at")))
-    try:
-        existing = spark.read.parquet(archive_path).select("fetch_day", "response_id")
-        new = new.join(existing, ["fetch_day", "response_id"], "left_anti")
-    except Exception as exc:  # no archive yet
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) \
-                and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    if path_exists(spark, archive_path):
+        days = [r[0] for r in new.select("fetch_day").distinct().collect()]
+        existing = spark.read.parquet(archive_path).filter(F.col("fetch_day").isin(days))
+        new = new.join(existing.select("fetch_day", "response_id"), ["fetch_day", "response_id"], "left_anti")
+    new = (new.withColumn("_file", F.pmod(F.xxhash64("response_id"), F.lit(files_per_day)))
+           .repartition("fetch_day", "_file").dropDuplicates(["fetch_day", "_file", "response_id"]).drop("_file"))
     obs = Observation("archived")
     new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("fetch_day") \
         .parquet(archive_path)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+logger = logging.getLogger(__name__)
 
 OUTPUT_DIR_CONF = "spark.agrolake.outputDir"
 
@@ -40,6 +44,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/agrolake/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def report_counts(spark: SparkSession, output: str, **counts: int) -> None:
+    """Log what a job wrote to ``output``, and keep the counts in the small table ``<output>.counts``."""
+    logger.info("%s: %s", output, ", ".join(f"{n} = {v}" for n, v in counts.items()))
+    row = spark.range(1).select(*(F.lit(v).cast("bigint").alias(n) for n, v in counts.items()))
+    row.write.mode("overwrite").parquet(output.rstrip("/") + ".counts")
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "agrolake") -> SparkSession:
     """Session for a single machine, with the settings the jobs are tuned for."""
     builder = (

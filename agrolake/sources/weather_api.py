@@ -103,13 +103,12 @@ def weather_fetch(requests: DataFrame, transport: Transport | None = None,
                   concurrency: int | None = None) -> DataFrame:
     """Issue each request once from the executors; keep status, body and client error.
 
-    ``concurrency`` is the number of partitions, i.e. the most requests in flight.
+    ``concurrency`` is the number of partitions, i.e. the most requests in flight; by default, as many as the cluster has cores.
     The result has a ``response_id`` derived from sensor, URL and call time.
     """
     transport = transport or HttpTransport()
-    reqs = requests.select("sensor_id", "url")
-    if concurrency:
-        reqs = reqs.repartition(concurrency)
+    concurrency = concurrency or requests.sparkSession.sparkContext.defaultParallelism
+    reqs = requests.select("sensor_id", "url").repartition(concurrency)
     fetched = reqs.mapInPandas(_fetch_batches(transport), FETCH_SCHEMA)
     return fetched.withColumn("response_id", F.xxhash64("sensor_id", "url", "fetched_at")) \
         .select("response_id", "sensor_id", "url", "fetched_at", "status_code", "body", "error")

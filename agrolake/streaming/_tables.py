@@ -2,14 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
 
 def start(writer, checkpoint: str, trigger: dict | None):
     """Start a stream writer with its checkpoint and trigger (default: all available input)."""

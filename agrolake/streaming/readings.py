@@ -11,13 +11,13 @@ the same partitions again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.operators.readings import HANDOFF_MEASURES, handoff_rows, latest
 from agrolake.plans.readings_jobs import daily_summary
-from agrolake.session import shared_dir
-from agrolake.streaming._tables import path_exists, start
+from agrolake.session import path_exists
+from agrolake.streaming._tables import start
 
 KEYS = ["sensor_id", "day", "hour"]
 ORDER = ["exported_at", "source_file"]
@@ -30,30 +30,58 @@ def _overwrite_days(df: DataFrame, path: str) -> None:
      .partitionBy("day").parquet(path))
 
 
-def upsert_latest(batch: DataFrame, table_path: str) -> list:
-    """Merge one batch of handoff rows into the current table; returns the days touched."""
+def upsert_latest(batch: DataFrame, table_path: str, merged_path: str) -> DataFrame:
+    """Merge one batch of handoff rows into the current table; returns the days it touched,
+    whole.
+
+    The merged days are first written to ``merged_path``, a folder of this batch alone.
+    Replacing a day deletes it for a moment; if the job stops there, the replayed batch
+    finds the folder complete and writes the days from it, rather than merging with a
+    table that has lost them.
+    """
     spark = batch.sparkSession
-    shared_dir(spark)  # makes sure a shared checkpoint folder is set for the lineage cut below
-    incoming = latest(handoff_rows(batch).withColumn("day", F.to_date("hour")), KEYS, ORDER, VALUES)
-    # The touched days are a short list of dates (bounded by the span of one
-    # batch), used to read back only those partitions of the current table.
-    days = [r[0] for r in incoming.select("day").distinct().collect()]
-    if not days:
-        return []
-    merged = incoming
-    if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path).filter(F.col("day").isin(days))
-        merged = latest(current.unionByName(incoming), KEYS, ORDER, VALUES)
-    # Materialise before replacing the partitions the merge read from.
-    merged = merged.checkpoint(eager=True)
+    if not path_exists(spark, f"{merged_path}/_SUCCESS"):
+        incoming = latest(handoff_rows(batch).withColumn("day", F.to_date("hour")), KEYS, ORDER, VALUES).persist()
+        # A batch spans few days; their dates pick the partitions of the table to read.
+        days = [r[0] for r in incoming.select("day").distinct().collect()]
+        merged = incoming
+        if days and path_exists(spark, table_path):
+            current = spark.read.parquet(table_path).filter(F.col("day").isin(days))
+            merged = latest(current.unionByName(incoming), KEYS, ORDER, VALUES)
+        merged.write.mode("overwrite").parquet(merged_path)
+        incoming.unpersist()
+    merged = spark.read.parquet(merged_path)
     _overwrite_days(merged, table_path)
-    return days
+    return merged
+
+
+class _MergedDays:
+    """Folders of merged days beside a stream's checkpoint, one per batch.
+
+    A folder goes once a later batch has begun, which Spark starts only after it has
+    noted the earlier one as done; only folders that this run wrote are removed.
+    """
+
+    def __init__(self, checkpoint: str):
+        self.root, self.written = checkpoint.rstrip("/") + "-merged", []
+
+    def folder(self, spark: SparkSession, batch_id: int) -> str:
+        path = f"{self.root}/{batch_id}"
+        for old in [p for p in self.written if p != path]:
+            where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+            self.written.remove(old)
+        if path not in self.written and not path_exists(spark, path):
+            self.written.append(path)
+        return path
 
 
 def latest_readings_stream(rows: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
     """Start a stream that upserts every batch of handoff rows into the current table."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(batch, table_path)
+    merged = _MergedDays(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_latest(batch, table_path, merged.folder(batch.sparkSession, batch_id))
     return start(rows.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
@@ -61,15 +89,14 @@ def daily_summary_stream(rows: DataFrame, table_path: str, summary_path: str, ch
                          trigger: dict | None = None):
     """Start a stream that keeps the current table and the per-sensor daily summary.
 
-    A batch re-summarises exactly the days it touched, from the current table,
-    so a newer export revises its day and an older one leaves it unchanged.
+    A batch re-summarises exactly the days it touched, so a newer export revises its
+    day and an older one leaves it unchanged.
     """
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        days = upsert_latest(batch, table_path)
-        if days:
-            cur = batch.sparkSession.read.parquet(table_path).filter(F.col("day").isin(days))
-            summary = daily_summary(cur).checkpoint(eager=True)
-            _overwrite_days(summary, summary_path)
+    merged = _MergedDays(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = upsert_latest(batch, table_path, merged.folder(batch.sparkSession, batch_id))
+        _overwrite_days(daily_summary(days), summary_path)
     return start(rows.writeStream.foreachBatch(write), checkpoint, trigger)
 
 

@@ -89,6 +89,11 @@ PAYLOADS = [
     (13, 200, "[1, 2]", "invalid_json", None),
     (14, 200, None, "invalid_json", None),
     (15, 200, _with(soil_temperature_0cm="7.2"), "missing_measure", None),
+    (16, 200, json.dumps(GOOD) + " x", "invalid_json", None),
+    (17, 200, json.dumps(GOOD) * 2, "invalid_json", None),
+    (18, 200, json.dumps(GOOD) + ", 1", "invalid_json", None),
+    (19, 200, '{"extra": 1, "extra": 2, ' + json.dumps(GOOD)[1:], None, 2),
+    (20, 200, "", "invalid_json", None),
 ]
 
 

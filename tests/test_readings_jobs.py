@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from agrolake.plans import load_sql, readings_jobs
 
-from conftest import duck_rows
+from sql_rows import duck_rows
 
 JOBS = ["export_latest_readings", "sensor_daily_summary", "sensor_coverage", "hour_gaps",
         "duplicate_export_loads", "soil_ph_placeholder", "handoff_vs_api_diff"]
