@@ -182,8 +182,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
                .select("set_a", "set_b", F.coalesce("component", "id").alias("component"), "copies", "id")
                .filter("copies > 1 or component < id"))
     return (rows.join(changed.select("set_a", "set_b", "component"), ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
