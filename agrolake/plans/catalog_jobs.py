@@ -161,3 +161,24 @@ def extend_catalog(spark: SparkSession, catalog_path: str, listing: DataFrame,
     new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(catalog_path)
     return int(obs.get["n"])
 
+
+
+def listing_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Images added, removed or resized between two listings, each with both sizes.
+
+    Both listings are combined per path before one shuffle; a path listed twice counts once.
+    """
+    sizes = [F.max(F.when(F.col("_new") == is_new, F.col("size_bytes"))).alias(name)
+             for is_new, name in ((False, "old_size_bytes"), (True, "new_size_bytes"))]
+    both = (old.select("file_path", "size_bytes", F.lit(False).alias("_new"))
+            .unionByName(new.select("file_path", "size_bytes", F.lit(True).alias("_new")))
+            .transform(cat.image_filter).groupBy("file_path").agg(*sizes))
+    change = (F.when(F.col("old_size_bytes").isNull(), "added").when(F.col("new_size_bytes").isNull(), "removed")
+              .when(F.col("old_size_bytes") != F.col("new_size_bytes"), "resized"))
+    return (both.select("file_path", change.alias("change"), "old_size_bytes", "new_size_bytes")
+            .filter(F.col("change").isNotNull()))
+
+
+def catalog_tree_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What has changed in the image tree since the listing that the catalog was built from."""
+    return listing_changes(_files(spark, tables_dir), read_table(spark, tables_dir, "image_relisting"))

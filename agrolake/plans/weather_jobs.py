@@ -281,3 +281,33 @@ def response_archive(spark: SparkSession, tables_dir: str, archive_path: str | N
     archive_responses(spark, responses(spark, tables_dir), path)
     return spark.read.parquet(path).select("response_id", "sensor_id", "fetched_at", "status_code",
                                            "body", "error", "fetch_day")
+
+
+def response_latency(log: DataFrame, retries: DataFrame) -> DataFrame:
+    """Per site and day of its calls: calls repeated before a good payload came, calls never
+    answered, failed attempts, and the mean wait for the first good payload.
+
+    ``retries`` names the call that each attempt repeats in ``first_response_id``.  A call
+    has a handful of attempts, which are gathered and ordered; copies count once.
+    """
+    def attempts(rows: DataFrame, call: str, is_call: bool) -> DataFrame:
+        return pl.check_payloads(rows.select(F.col(call).alias("call_id"), "response_id", "sensor_id", "fetched_at", "status_code", "body")) \
+            .select("call_id", F.when(F.lit(is_call), F.struct("sensor_id", F.to_date("fetched_at").alias("day"))).alias("call"),
+                    F.struct("fetched_at", "response_id", _accepted_flag().alias("good")).alias("attempt"))
+
+    tried = attempts(log, "response_id", True).unionByName(attempts(retries, "first_response_id", False))
+    calls = (tried.groupBy("call_id").agg(F.max("call").alias("call"), F.sort_array(F.collect_set("attempt")).alias("tries"))
+             .filter(F.col("call").isNotNull())
+             .withColumn("good_at", F.expr("array_position(transform(tries, t -> t.good), true)"))
+             .withColumn("wait", F.expr("if(good_at > 0, cast(cast(tries[cast(good_at - 1 as int)].fetched_at - tries[0].fetched_at "
+                                        "as interval second) as decimal(18, 6)), null)")))
+    return (calls.groupBy("call.sensor_id", "call.day")
+            .agg(F.count("*").alias("n_calls"), F.count_if(F.col("good_at") > 1).alias("n_retried"),
+                 F.count_if(F.col("good_at") == 0).alias("n_unanswered"),
+                 F.sum(F.when(F.col("good_at") > 0, F.col("good_at") - 1).otherwise(F.size("tries"))).alias("n_failed_attempts"),
+                 F.avg(F.col("wait").cast("double")).alias("mean_wait_seconds")))
+
+
+def site_response_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each site waited for good weather payloads, by day."""
+    return response_latency(responses(spark, tables_dir), read_table(spark, tables_dir, "retry_responses"))

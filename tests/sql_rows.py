@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("field_sites", "weather_responses", "sensor_readings", "image_files")
+TABLES = ("field_sites", "weather_responses", "sensor_readings", "image_files", "image_relisting")
 
 
 def _norm(v):
