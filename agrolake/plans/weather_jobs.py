@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.functions import keyed_draw
+from agrolake.functions.hours import parse_hour
 from agrolake.operators import payload as pl
 from agrolake.operators.readings import SENSOR_TABLE_COLUMNS, latest, ph_fill, sensor_project, soil_ph
 from agrolake.session import path_exists, report_counts, run_dir
@@ -234,6 +235,43 @@ def reading_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("spread", F.col("max_air_temperature") - F.col("min_air_temperature")))
 
 
+def forecast_errors(hours: DataFrame) -> DataFrame:
+    """Per site and days ahead, how far forecast air temperatures were from the reported ones.
+
+    ``hours`` holds one ``air_temperature`` per response and ``hour``.  It is a forecast if the
+    hour lay ahead when the call was made; the latest later report of the hour is the
+    actual value.  Equal forecasts are counted together before they meet it, so a site that
+    is called often brings no more rows than its temperatures have values.
+    """
+    actual = latest(hours.filter("hour <= fetched_at"), ["sensor_id", "hour"], ["fetched_at", "response_id"], ["air_temperature"])
+    ahead = (hours.filter("hour > fetched_at")
+             .withColumn("lead_days", F.datediff(F.to_date("hour"), F.to_date("fetched_at")))
+             .groupBy("sensor_id", "hour", "lead_days", F.col("air_temperature").alias("forecast")).agg(F.count("*").alias("n")))
+    both = ahead.join(actual, ["sensor_id", "hour"])
+
+    def mean(value: F.Column) -> F.Column:
+        return F.sum(value * F.col("n")) / F.sum("n")
+
+    return both.groupBy("sensor_id", "lead_days").agg(
+        F.sum("n").alias("n_forecasts"), mean(F.col("forecast")).alias("mean_forecast"), mean(F.col("air_temperature")).alias("mean_actual"),
+        mean(F.abs(F.col("forecast") - F.col("air_temperature"))).alias("mean_absolute_error"))
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good each site's temperature forecasts were, by days ahead.
+
+    Temperatures are written once as a narrow table, so that no body is parsed again for
+    the reports that forecasts are compared with.
+    """
+    firsts = (api_candidates(responses(spark, tables_dir)).withColumn("hour", parse_hour(F.col("timestamp")))
+              .filter(F.col("hour").isNotNull())
+              .groupBy("sensor_id", "fetched_at", "response_id", "hour").agg(F.min_by("air_temperature", "pos").alias("air_temperature"))
+              .filter(F.col("air_temperature").isNotNull()))
+    path = run_dir(spark, "forecast_hours")
+    firsts.write.parquet(path)
+    return forecast_errors(spark.read.parquet(path))
+
+
 # Key paths the hourly parser relies on.
 EXPECTED_KEYS = ("hourly", "hourly.time", "hourly.temperature_2m", "hourly.relative_humidity_2m",
                  "hourly.soil_temperature_0cm", "hourly.soil_moisture_0_to_1cm")

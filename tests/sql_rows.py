@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("field_sites", "weather_responses", "sensor_readings", "image_files", "image_relisting")
+TABLES = ("field_sites", "weather_responses", "sensor_readings", "image_files", "image_relisting",
+          "retry_responses", "image_thumbnails")
 
 
 def _norm(v):
@@ -20,6 +21,10 @@ def _norm(v):
         return round(f, 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
