@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from agrolake.plans.weather_jobs import (archive_responses, checked_responses, run_sensor_ingest,
                                          sites as read_sites)
-from agrolake.session import path_exists
 from agrolake.sources import weather_api
 from agrolake.sources.weather_api import Transport
 
@@ -59,26 +58,35 @@ def fetch_retry_rounds(spark: SparkSession, sites: DataFrame, log_path: str, tra
                        concurrency: int | None = None) -> DataFrame:
     """Re-request sites without an accepted response, round by round.
 
-    Each round requests only the sites that still lack an accepted response in
-    the log, writes the answers once, and appends them to the log.  Rounds stop
-    when every site is served or after ``max_rounds``.  Returns, per site with
-    usable coordinates: the rounds in which it was requested, whether it now has
-    an accepted response, and its last status.
+    Each round requests only the sites that still lack an accepted response,
+    writes the answers once, and appends them to the log.  The log is parsed once;
+    after that, only each round's answers are.  Rounds stop when every site is served or
+    after ``max_rounds``.  Returns, per site with usable coordinates: the rounds in which it
+    was requested, whether it now has an accepted response, and its last status.
     """
     requests = weather_api.weather_requests(sites, base_url)
+
+    def note_served(responses: DataFrame, r: int) -> str:
+        path = f"{out_dir}/served/{r}"
+        _accepted_sites(responses).write.mode("overwrite").parquet(path)
+        return path
+
+    served, fetched = [note_served(spark.read.parquet(log_path), 0)], []
     for r in range(1, max_rounds + 1):
-        pending = requests.join(_accepted_sites(spark.read.parquet(log_path)), "sensor_id", "left_anti")
+        pending = requests.join(spark.read.parquet(*served), "sensor_id", "left_anti")
         if pending.isEmpty():
             break
-        fetched = fetch_once(spark, pending, transport, f"{out_dir}/round={r}", concurrency)
-        archive_responses(spark, fetched.select(*LOG_COLUMNS), log_path)
-    attempts = (spark.read.parquet(f"{out_dir}") if path_exists(spark, out_dir)
-                else spark.createDataFrame([], "sensor_id string, round int, status_code int, fetched_at timestamp_ntz"))
+        fetched.append(f"{out_dir}/fetched/{r}")
+        answers = fetch_once(spark, pending, transport, fetched[-1], concurrency).select(*LOG_COLUMNS)
+        archive_responses(spark, answers, log_path)
+        served.append(note_served(answers, r))
+    attempts = (spark.read.parquet(*fetched) if fetched
+                else spark.createDataFrame([], "sensor_id string, status_code int, fetched_at timestamp_ntz"))
     per_site = (attempts.groupBy("sensor_id")
                 .agg(F.count(F.lit(1)).alias("n_retries"),
                      F.max(F.struct("fetched_at", "status_code")).alias("_last")))
-    served = _accepted_sites(spark.read.parquet(log_path)).withColumn("accepted", F.lit(True))
-    return (requests.select("sensor_id").join(per_site, "sensor_id", "left").join(served, "sensor_id", "left")
+    good = spark.read.parquet(*served).distinct().withColumn("accepted", F.lit(True))
+    return (requests.select("sensor_id").join(per_site, "sensor_id", "left").join(good, "sensor_id", "left")
             .select("sensor_id", F.coalesce("n_retries", F.lit(0)).alias("n_retries"),
                     F.coalesce("accepted", F.lit(False)).alias("accepted"),
                     F.col("_last.status_code").alias("last_retry_status"),

@@ -1,10 +1,11 @@
 """Listing of every file below a root, at any depth, as a DataFrame.
 
 Spark's own file index drops names starting with '_' or '.' and zero-byte
-files; an image catalog must see all of them.  The listing fans out instead:
-the driver lists only the root's immediate entries (bounded by the number of
-top-level folders, not files), and executors walk one subtree each through
-Arrow's file-system layer (local, HDFS, S3, GCS, ...).  No file content is read.
+files; an image catalog must see all of them.  The tree is listed level by level
+instead: each folder is a row, executors list what lies directly in it through
+Arrow's file-system layer (local, HDFS, S3, GCS, ...), and the folders found are
+the rows of the next level.  Only the root's name comes from the driver, and no
+file content is read.
 """
 
 from __future__ import annotations
@@ -12,63 +13,45 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-LISTING_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType(), False),
-    T.StructField("size_bytes", T.LongType(), False),
-    T.StructField("modified_at", T.TimestampNTZType(), True),
-])
+from agrolake.session import run_dir
 
+ENTRY_SCHEMA = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
+#: Entries handed to Spark at a time, so that a folder of any size leaves the task in pieces.
+CHUNK = 10_000
 
-def _fs(root: str):
-    import pyarrow.fs as pafs
-    return pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
 
-
-def _rows(infos, prefix_from: str, prefix_to: str) -> list[tuple]:
-    import pyarrow.fs as pafs
-    out = []
-    for i in infos:
-        if i.type != pafs.FileType.File:
-            continue
-        path = prefix_to + i.path[len(prefix_from):] if i.path.startswith(prefix_from) else i.path
-        mtime = i.mtime.replace(tzinfo=None) if i.mtime is not None else None
-        out.append((path, int(i.size or 0), mtime))
-    return out
-
-
-def _walk_subtrees(root: str, fs_root: str):
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-        fs, _ = _fs(root)
-        for pdf in batches:
-            rows = []
-            for d in pdf["dir"]:
-                rows.extend(_rows(fs.get_file_info(pafs.FileSelector(d, recursive=True)), fs_root, root))
-            yield pd.DataFrame(rows, columns=["file_path", "size_bytes", "modified_at"])
-    return walk
+def _entries(root: str):
+    """A task that lists folders, given below ``root``; paths keep the root's spelling."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, top = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        top = top.rstrip("/")
+        for batch in batches:
+            for folder in batch["file_path"]:
+                found = fs.get_file_info(pafs.FileSelector(top + folder[len(root):]))
+                for start in range(0, len(found), CHUNK):
+                    yield pd.DataFrame(
+                        [(root + i.path[len(top):], i.type == pafs.FileType.Directory, i.size or 0,
+                          i.mtime.replace(tzinfo=None) if i.mtime else None) for i in found[start:start + CHUNK]],
+                        columns=["file_path", "is_folder", "size_bytes", "modified_at"])
+    return run
 
 
 def list_files(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """Every file below ``root`` with its size and modification time.
 
     Paths keep the root's spelling, so root-relative paths are a plain suffix.
-    ``partitions`` bounds how many subtrees are walked at once (default: the
+    ``partitions`` bounds how many folders are listed at once (default: the
     session's default parallelism).
     """
-    import pyarrow.fs as pafs
     root = root.rstrip("/")
-    fs, fs_root = _fs(root)
-    fs_root = fs_root.rstrip("/")
-    top = fs.get_file_info(pafs.FileSelector(fs_root, recursive=False))
-    top_files = _rows(top, fs_root, root)
-    dirs = [i.path for i in top if i.type == pafs.FileType.Directory]
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    files_here = spark.createDataFrame(top_files, LISTING_SCHEMA)
-    if not dirs:
-        return files_here
-    dir_df = spark.createDataFrame([(d,) for d in dirs], "dir string").repartition(min(n, len(dirs)))
-    walked = dir_df.mapInPandas(_walk_subtrees(root, fs_root), LISTING_SCHEMA)
-    return files_here.unionByName(walked)
+    tasks = partitions or spark.sparkContext.defaultParallelism
+    levels, base = [], run_dir(spark, "file_listing")
+    folders = spark.createDataFrame([(root,)], "file_path string")
+    while not levels or not folders.isEmpty():
+        levels.append(f"{base}/{len(levels)}")
+        folders.repartition(tasks, "file_path").mapInPandas(_entries(root), ENTRY_SCHEMA).write.parquet(levels[-1])
+        folders = spark.read.schema(ENTRY_SCHEMA).parquet(levels[-1]).filter("is_folder").select("file_path")
+    return spark.read.schema(ENTRY_SCHEMA).parquet(*levels).filter("not is_folder").drop("is_folder")
