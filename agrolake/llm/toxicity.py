@@ -41,9 +41,10 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct(np.concatenate(parts)[order], rows[order], len(texts))[:2]
 
 
-def fit(sample: pa.Table, smoothing: float = 40.0, least: float = 1.0, l2: float = 1e-4, steps: int = 150) -> bytes:
+def fit(sample: pa.Table, least: float = 1.0, sure: float = 3.0, l2: float = 1e-4, steps: int = 150) -> bytes:
     """Weight of each hashed n-gram times its ratio; the last one is the bias.  Ratios under
-    ``least`` count as none; ``smoothing`` draws those of rare n-grams to 0."""
+    ``least``, or under ``sure`` times their standard error, count as none, so that what few
+    texts hold by chance plays no part, however many texts there are."""
     found, start = [], 0
     for batch in sample.combine_chunks().to_batches():
         for part in slices(batch, "text"):
@@ -55,8 +56,9 @@ def fit(sample: pa.Table, smoothing: float = 40.0, least: float = 1.0, l2: float
     share = np.clip(y.mean(), 1e-6, 1 - 1e-6)
     toxic = np.bincount(index, y[rows], 1 << BITS)
     clean = np.bincount(index, minlength=1 << BITS) - toxic
-    ratio = np.log((toxic / share + smoothing) / (clean / (1 - share) + smoothing))
-    ratio[np.abs(ratio) < least] = 0
+    ratio = np.log((toxic + 0.5) / (y.sum() + 1)) - np.log((clean + 0.5) / (start - y.sum() + 1))
+    error = np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
+    ratio[np.abs(ratio) < np.maximum(least, sure * error)] = 0
     told = ratio[index] != 0
     used, column = np.unique(index[told], return_inverse=True)
     rows, value = rows[told], ratio[index[told]]

@@ -25,7 +25,10 @@ def test_quality_of_unseen_documents(spark, tables):
 
 def test_toxicity_of_unseen_documents(spark, tables):
     labels = spark.read.parquet(tables + "/labels.parquet")
-    assert _accuracy(toxicity.document_toxicity(spark, tables), labels, "toxic") > 0.95
+    scored = toxicity.document_toxicity(spark, tables)
+    assert _accuracy(scored, labels, "toxic") > 0.97
+    assert _accuracy(scored, labels.filter("toxic = 1"), "toxic") > 0.75
+    assert _accuracy(scored, labels.filter("toxic = 0"), "toxic") > 0.99
 
 
 def test_language_of_unseen_documents(spark, tables):
