@@ -20,6 +20,7 @@ from agrolake.operators.readings import (HANDOFF_MEASURES, handoff_rows, latest,
 from agrolake.functions.hours import parse_hour
 from agrolake.plans.weather_jobs import api_candidates, responses
 from agrolake.session import run_dir
+from agrolake.sources.day_tables import merge_days
 from agrolake.sources.tables import read_table
 
 LATEST_COLUMNS = ("sensor_id", "hour", *HANDOFF_MEASURES, "source_file", "exported_at")
@@ -173,15 +174,17 @@ def handoff_vs_api_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MERGED_COLUMNS = ("sensor_id", "hour", *pl.READING_MEASURES, "origin", "as_of")
+# What decides between two values of a sensor hour, the most telling first.
+HISTORY_ORDER = ("as_of", "is_api", "response_id", "source_file", "neg_pos")
 
 
-def merge_history(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """Most recent value per (sensor_id, hour) over handoff history and API candidates.
+def history_candidates(exports: DataFrame, updates: DataFrame) -> DataFrame:
+    """Values for sensor hours from handoff rows and API candidates, with their ``day``.
 
-    The latest stamp (exported_at or fetched_at) wins; on equal stamps the API
-    wins, then the larger response_id or file path, then the first position.
+    The latest stamp (exported_at or fetched_at) is to win; on equal stamps the API,
+    then the larger response_id or file path, then the first position.
     """
-    h = handoff_rows(history).select(
+    h = handoff_rows(exports).select(
         "sensor_id", "hour", *pl.READING_MEASURES, F.col("exported_at").alias("as_of"),
         F.lit(0).alias("is_api"), F.lit(None).cast("bigint").alias("response_id"),
         "source_file", F.lit(0).alias("neg_pos"), F.lit("export").alias("origin"))
@@ -190,17 +193,25 @@ def merge_history(history: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("as_of"), F.lit(1).alias("is_api"), "response_id",
         F.lit(None).cast("string").alias("source_file"), (-F.col("pos")).alias("neg_pos"),
         F.lit("api").alias("origin"))
-    both = h.unionByName(u)
-    return latest(both, ["sensor_id", "hour"], ["as_of", "is_api", "response_id", "source_file", "neg_pos"],
-                  [*pl.READING_MEASURES, "origin", "as_of"]).select(*MERGED_COLUMNS)
+    return h.unionByName(u).withColumn("day", F.to_date("hour"))
+
+
+def merge_history(exports: DataFrame, log: DataFrame, table_path: str, merged_path: str | None = None) -> DataFrame:
+    """Upsert handoff rows and logged responses into the history at ``table_path``, which is
+    created if missing; returns the whole history.
+
+    Only days that the input touches are read and replaced, so new responses alone cost
+    what they bring.  To finish a run that was stopped, call it again with the same
+    ``merged_path``.
+    """
+    spark = exports.sparkSession
+    merge_days(history_candidates(exports, api_candidates(log)), table_path, merged_path or run_dir(spark, "merged_days"),
+               ["sensor_id", "day", "hour"], HISTORY_ORDER, [*pl.READING_MEASURES, "origin", *HISTORY_ORDER])
+    return spark.read.parquet(table_path).select(*MERGED_COLUMNS)
 
 
 def sensor_history_merge(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Upsert API readings into the handoff history and write it as a table keyed
-    by (sensor_id, hour).  The result is a pure function of its inputs, so a
-    rerun over the same input rewrites the same rows."""
-    path = table_path or run_dir(spark, "sensor_history") + "/history"
-    merged = merge_history(readings(spark, tables_dir), api_candidates(responses(spark, tables_dir)))
-    (merged.repartition("sensor_id", "hour").sortWithinPartitions("sensor_id", "hour")
-     .write.mode("overwrite").parquet(path))
-    return spark.read.parquet(path)
+    """Keep the most recent value of every sensor hour, from exports or the API, in a table
+    keyed by sensor and hour.  A rerun over the same input leaves the same rows."""
+    return merge_history(readings(spark, tables_dir), responses(spark, tables_dir),
+                         table_path or run_dir(spark, "sensor_history") + "/history")

@@ -291,13 +291,14 @@ def payload_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("expected", F.col("key_path").isin(*EXPECTED_KEYS)))
 
 
-def archive_responses(spark: SparkSession, log: DataFrame, archive_path: str, files_per_day: int = 4) -> int:
+def archive_responses(spark: SparkSession, log: DataFrame, archive_path: str) -> int:
     """Append each response of ``log`` to the archive exactly once.
 
     The archive is partitioned by ``fetch_day``.  Rows already archived (same
     response_id) are skipped, so appending the same input again adds nothing;
-    only the fetch days present in ``log`` are read back for that check.  A day gets
-    at most ``files_per_day`` files from each call.  Returns the number of rows appended.
+    only the fetch days present in ``log`` are read back for that check.  Spark sizes
+    the files when it writes: small days get one, large ones are split.  Returns the
+    number of rows appended.
     """
     new = (log.select("response_id", "sensor_id", "fetched_at", "status_code", "body", "error")
            .withColumn("fetch_day", F.to_date("fetched_at")))
@@ -305,8 +306,7 @@ def archive_responses(spark: SparkSession, log: DataFrame, archive_path: str, fi
         days = [r[0] for r in new.select("fetch_day").distinct().collect()]
         existing = spark.read.parquet(archive_path).filter(F.col("fetch_day").isin(days))
         new = new.join(existing.select("fetch_day", "response_id"), ["fetch_day", "response_id"], "left_anti")
-    new = (new.withColumn("_file", F.pmod(F.xxhash64("response_id"), F.lit(files_per_day)))
-           .repartition("fetch_day", "_file").dropDuplicates(["fetch_day", "_file", "response_id"]).drop("_file"))
+    new = new.dropDuplicates(["response_id"]).hint("rebalance", F.col("fetch_day"))
     obs = Observation("archived")
     new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("fetch_day") \
         .parquet(archive_path)

@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolake.operators.readings import HANDOFF_MEASURES, handoff_rows, latest
+from agrolake.operators.readings import HANDOFF_MEASURES, handoff_rows
 from agrolake.plans.readings_jobs import daily_summary
 from agrolake.session import path_exists
+from agrolake.sources.day_tables import merge_days, replace_days
 from agrolake.streaming._tables import start
 
 KEYS = ["sensor_id", "day", "hour"]
@@ -25,34 +26,11 @@ VALUES = [*HANDOFF_MEASURES, "source_file", "exported_at"]
 CURRENT_COLUMNS = ("sensor_id", "hour", *HANDOFF_MEASURES, "source_file", "exported_at")
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-
-
 def upsert_latest(batch: DataFrame, table_path: str, merged_path: str) -> DataFrame:
     """Merge one batch of handoff rows into the current table; returns the days it touched,
-    whole.
-
-    The merged days are first written to ``merged_path``, a folder of this batch alone.
-    Replacing a day deletes it for a moment; if the job stops there, the replayed batch
-    finds the folder complete and writes the days from it, rather than merging with a
-    table that has lost them.
-    """
-    spark = batch.sparkSession
-    if not path_exists(spark, f"{merged_path}/_SUCCESS"):
-        incoming = latest(handoff_rows(batch).withColumn("day", F.to_date("hour")), KEYS, ORDER, VALUES).persist()
-        # A batch spans few days; their dates pick the partitions of the table to read.
-        days = [r[0] for r in incoming.select("day").distinct().collect()]
-        merged = incoming
-        if days and path_exists(spark, table_path):
-            current = spark.read.parquet(table_path).filter(F.col("day").isin(days))
-            merged = latest(current.unionByName(incoming), KEYS, ORDER, VALUES)
-        merged.write.mode("overwrite").parquet(merged_path)
-        incoming.unpersist()
-    merged = spark.read.parquet(merged_path)
-    _overwrite_days(merged, table_path)
-    return merged
+    whole.  A replayed batch must name the same ``merged_path``."""
+    rows = handoff_rows(batch).withColumn("day", F.to_date("hour"))
+    return merge_days(rows, table_path, merged_path, KEYS, ORDER, VALUES)
 
 
 class _MergedDays:
@@ -96,7 +74,7 @@ def daily_summary_stream(rows: DataFrame, table_path: str, summary_path: str, ch
 
     def write(batch: DataFrame, batch_id: int) -> None:
         days = upsert_latest(batch, table_path, merged.folder(batch.sparkSession, batch_id))
-        _overwrite_days(daily_summary(days), summary_path)
+        replace_days(daily_summary(days), summary_path)
     return start(rows.writeStream.foreachBatch(write), checkpoint, trigger)
 
 

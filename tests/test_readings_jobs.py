@@ -2,6 +2,7 @@
 approximate jobs against exact answers within their stated error."""
 
 import math
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,32 @@ def test_writing_jobs_match_sql(spark, same_rows, request, which, scratch_dir):
     assert sorted(tuple(r) for r in again.collect()) == before
 
 
+def test_history_takes_responses_that_come_later(spark, sf_dir, scratch_dir):
+    exports, log = readings_jobs.readings(spark, sf_dir), readings_jobs.responses(spark, sf_dir)
+    at_once = readings_jobs.merge_history(exports, log, scratch_dir + "/at_once")
+    path, early = scratch_dir + "/history", log.filter("response_id % 3 > 0")
+    readings_jobs.merge_history(exports, early, path)
+    late = log.filter("response_id % 3 = 0")
+    grown = readings_jobs.merge_history(exports.limit(0), late, path)
+    assert grown.exceptAll(at_once).count() == at_once.exceptAll(grown).count() == 0
+    # No hour at all: the table stays as it is.
+    same = readings_jobs.merge_history(exports.limit(0), log.limit(0), path)
+    assert same.exceptAll(at_once).count() == at_once.exceptAll(same).count() == 0
+
+
+def test_history_leaves_other_days_alone(spark, sf_dir, scratch_dir):
+    exports, log = readings_jobs.readings(spark, sf_dir), readings_jobs.responses(spark, sf_dir)
+    path = scratch_dir + "/history"
+    readings_jobs.merge_history(exports, log.limit(0), path)
+
+    def files():
+        return {p.parent.name: {f.name for f in p.parent.iterdir()} for p in pathlib.Path(path).glob("day=*/*.parquet")}
+    before = files()
+    readings_jobs.merge_history(exports.filter("timestamp like '2030-03-01%'"), log.limit(0), path)
+    after = files()
+    assert {day for day in before if before[day] != after[day]} == {"day=2030-03-01"}
+
+
 def test_approx_daily_active_sensors_within_five_percent(spark, sf_dir):
     got = {r["day"]: r["approx_sensors"]
            for r in readings_jobs.approx_daily_active_sensors(spark, sf_dir).collect()}
