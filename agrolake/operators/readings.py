@@ -53,13 +53,14 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
     Written as ``max(struct(order..., values...))``, an aggregate that combines
     on the map side before the shuffle, so neither repeated rows nor a hot key
-    reach the reducer whole.
+    reach the reducer whole.  A value that is also in ``order`` is packed once.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    packed_as = {o: f"_o{i}" for i, o in enumerate(order) if isinstance(o, str)}
     packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-                      *[F.col(v) for v in values])
+                      *[F.col(v) for v in values if v not in packed_as])
     return (df.groupBy(*keys).agg(F.max(packed).alias("_w"))
-            .select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values]))
+            .select(*keys, *[F.col(f"_w.{packed_as.get(v, v)}").alias(v) for v in values]))
 
 
 def latest_export(readings: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
