@@ -2,8 +2,9 @@
 
 Each document is held against simple rules.  How often a host's documents break a rule
 is drawn towards the rate of all hosts by a beta prior fitted to them, so that a host
-of few documents isn't judged by chance.  Where a host breaks a rule as a habit, its
-documents that break it go; elsewhere only plain failures go.
+of few documents isn't judged by chance.  Hosts that break a rule as often as the prior
+expects, or more often, are held to it strictly.  The rarer a host breaks it, the further
+its documents may go, up to a limit that counts as a clear failure everywhere.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from agrolake.llm.staging import staged
 from agrolake.sources.tables import read_table
 
-#: Rules by name: SQL on the measures, true where a document breaks the rule.
+#: Rules by name: SQL on the measures for how far a document goes, in multiples of what the
+#: rule allows, and the multiple that is a clear failure at any host.
 RULES = {
-    "symbols": "n_symbols > 0.1 * n_words",
-    "lines": "n_dup_lines > 0.3 * n_lines",
-    "repeats": "n_repeat_words > 0.3 * n_words",
-    "word_length": "n_words > 0 and (word_chars < 2 * n_words or word_chars > 15 * n_words)",
+    "symbols": ("n_symbols / (0.1 * n_words)", 10.0),
+    "lines": ("n_dup_lines / (0.3 * n_lines)", 2.0),
+    "repeats": ("n_repeat_words / (0.3 * n_words)", 1.5),
+    "word_length": ("greatest(2 * n_words / word_chars, word_chars / (15 * n_words))", 1.5),
 }
 _SPACES = r"' \t\n\u000B\f\r'"
 #: Positions of 3-word windows whose hash occurs more than once, in order; then the number
@@ -49,24 +51,30 @@ def measures(docs: DataFrame, keep: tuple[str, ...], text: str = "text") -> Data
         }.items())))
 
 
-def host_habits(measured: DataFrame, host: str, habit: float = 0.5) -> DataFrame:
-    """Hosts that break a rule in more than ``habit`` of their documents, after shrinking:
-    one row per such host, with a flag per rule.
+def _degree(name: str) -> str:
+    return f"if(n_words > 0, {RULES[name][0]}, 0)"
+
+
+def host_limits(measured: DataFrame, host: str) -> DataFrame:
+    """For every host, how far its documents may go in each rule (``limit_<rule>``), in
+    multiples of what the rule allows.
 
     The prior of each rule is the beta distribution with the mean and variance of the
-    hosts' own rates.
+    hosts' own rates.  The limit is the prior's mean over the host's shrunk rate, but at
+    least 1 and at most the rule's clear failure.
     """
     hosts = measured.groupBy(host).agg(
-        F.count("*").alias("_docs"), *(F.avg(F.expr(rule).cast("double")).alias(name) for name, rule in RULES.items()))
+        F.count("*").alias("_docs"), *(F.avg(F.expr(f"cast({_degree(name)} > 1 as double)")).alias(name) for name in RULES))
     hosts = staged(hosts, "host-rates")
     seen = hosts.agg(*(f(name).alias(f"{f.__name__}_{name}") for name in RULES for f in (F.avg, F.var_pop))).first()
-    flags = {}
-    for name in RULES:
+    limits = []
+    for name, (_, clear) in RULES.items():
         mean, variance = seen[f"avg_{name}"] or 0.0, seen[f"var_pop_{name}"] or 0.0
         weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance else 1e6
-        flags[f"habit_{name}"] = (F.col(name) * F.col("_docs") + mean * weight) / (F.col("_docs") + weight) > habit
-    judged = hosts.select(host, *(flag.alias(name) for name, flag in flags.items()))
-    return staged(judged.filter(" or ".join(flags)), "host-habits")
+        shrunk = (F.col(name) * F.col("_docs") + mean * weight) / (F.col("_docs") + weight)
+        limit = F.least(F.lit(clear), F.greatest(F.lit(1.0), mean / shrunk)) if mean else F.lit(1.0)
+        limits.append(limit.alias(f"limit_{name}"))
+    return staged(hosts.select(host, *limits), "host-limits")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -77,12 +85,11 @@ def judge_documents(docs: DataFrame, host: str = "source", keep: tuple[str, ...]
     Repeated rows are judged each.
     """
     measured = staged(measures(docs.withColumn("_host", F.coalesce(docs[host].cast("string"), F.lit(""))), (*keep, "_host"), text), "measures")
-    habits = host_habits(measured, "_host")
-    at_fault = " or ".join(f"(coalesce(habit_{name}, false) and {rule})" for name, rule in RULES.items())
-    return (measured.join(habits, "_host", "left")
+    at_fault = " or ".join(f"{_degree(name)} > limit_{name}" for name in RULES)
+    return (measured.join(host_limits(measured, "_host"), "_host")
             .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
             .withColumn("kept", F.expr(f"not base_failed and not ({at_fault})"))
-            .drop("_host", *(f"habit_{name}" for name in RULES)))
+            .drop("_host", *(f"limit_{name}" for name in RULES)))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

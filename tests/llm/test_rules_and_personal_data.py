@@ -35,6 +35,15 @@ def test_only_habitual_faults_of_a_host_count(spark):
     assert {k for k in kept if k[0] != "few"} == {("bad", False, False), ("bad", True, True), ("good", True, True), ("good", False, True)}
 
 
+def test_hosts_are_held_to_rules_by_their_habits(spark):
+    words = [f"word{i}" for i in range(80)]
+    clean, mild, clear = " ".join(words), " ".join(words) + " #" * 20, " ".join(w + "##" for w in words)
+    rows = [("half", mild)] * 45 + [("half", clean)] * 55 + [("good", clean)] * 200 + [("good", mild), ("good", clear)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
+    kept = {(*rows[r["doc_id"]], r["kept"]) for r in judge_documents(docs).collect()}
+    assert kept == {("half", mild, False), ("half", clean, True), ("good", clean, True), ("good", mild, True), ("good", clear, False)}
+
+
 def test_known_forms():
     cases = {
         "a.b@c.org, x@y x@y.z_q@r.st": [("email", 0, 9), ("email", 15, 20), ("email", 20, 27)],
