@@ -46,6 +46,8 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         if tag[1]:
             if name in (open_ := [p.split(" ", 1)[0] for p in path]):
                 del path[len(open_) - 1 - open_[::-1].index(name):]
+        elif name == "svg" and tag[3].endswith("/"):
+            continue
         elif name in RAW:
             end = re.compile(f"</{name}", re.I).search(html, at)
             at = end.start() if end else len(html)

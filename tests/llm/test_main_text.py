@@ -16,6 +16,11 @@ def test_blocks_of_odd_markup():
     assert blocks("") == [] and blocks("<script>never closed") == []
 
 
+def test_text_goes_on_after_a_self_closed_icon():
+    html = '<article><p>one<p><svg class="icon"/>two</p><svg/><p>three</p><svg><title>no</title></svg><p>four</article>'
+    assert [text for _, text in blocks(html)] == ["one", "two", "three", "four"]
+
+
 def test_gradients():
     draw = np.random.default_rng(0)
     net = BlockLabeller(5, 3)
