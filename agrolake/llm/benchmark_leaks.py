@@ -4,7 +4,8 @@ A document holds many more shingles than a test item, so a MinHash signature of
 document would lose the item.  Instead, items are partitioned by size, and each
 partition keeps the lowest hashes of its items, as many as leave at least one in any
 text that contains enough of the item.  Documents are searched for these few hashes,
-and only documents with a hit are compared shingle by shingle.
+and only documents with a hit are compared shingle by shingle.  An item shorter than a
+shingle is searched for as one run of all its words.
 """
 
 from __future__ import annotations
@@ -18,14 +19,37 @@ from agrolake.sources.tables import read_table
 #: Rows of hashes or ids (16 bytes each) up to which a table is sent to all executors;
 #: beyond them the join shuffles.
 SMALL = 2_000_000
+#: Characters of scripts that part no words by spaces (Thai to Tibetan, Burmese, Khmer, kana,
+#: Chinese); each counts as a word.  The range ahead rules most others out at once.
+_UNSPACED = (r"(?=[\u0E00-\x{323AF}])[\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF"
+             r"\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}]")
 
 
-def shingled(texts: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """``key`` and the hash of every run of ``size`` words (letters and digits, any case)."""
-    words = F.expr(rf"filter(split(lower({text}), '[^\\p{{L}}\\p{{N}}]+'), w -> w <> '')")
-    run = ", ".join(f"_words[i + {k}]" for k in range(size))
-    return (texts.select(key, words.alias("_words")).filter(F.size("_words") >= size)
-            .select(key, F.explode(F.expr(f"transform(sequence(0, size(_words) - {size}), i -> xxhash64({run}))")).alias("shingle")))
+def _worded(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """``key`` and the ``_words`` of every text: runs of letters and digits in any case, and
+    single characters of scripts without spaces."""
+    spaced = F.regexp_replace(F.lower(text), _UNSPACED, " $0 ")
+    return texts.select(key, F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "").alias("_words"))
+
+
+def _runs(length: int) -> str:
+    """SQL for the hash of every run of ``length`` words."""
+    run = ", ".join(f"_words[i + {k}]" for k in range(length))
+    return (f"if(size(_words) < {length}, cast(array() as array<bigint>), "
+            f"transform(sequence(0, size(_words) - {length}), i -> xxhash64({run})))")
+
+
+def shingled(texts: DataFrame, key: str, text: str, lengths: list[int]) -> DataFrame:
+    """``key`` and the hash of every run of as many words as one of ``lengths``."""
+    return _worded(texts, key, text).select(key, F.explode(F.expr(f"concat({', '.join(map(_runs, lengths))})")).alias("shingle"))
+
+
+def item_shingles(items: DataFrame, text: str, size: int) -> DataFrame:
+    """``item_id``, the hash of every run of ``size`` words, or of all words where there are
+    fewer, and the ``length`` of these runs."""
+    runs = " ".join(f"when {k} then {_runs(k)}" for k in range(1, size + 1))
+    return (_worded(items, "item_id", text).withColumn("length", F.least(F.size("_words"), F.lit(size))).filter("length > 0")
+            .select("item_id", "length", F.explode(F.expr(f"case length {runs} end")).alias("shingle")).distinct())
 
 
 def _sent(table: DataFrame) -> DataFrame:
@@ -38,9 +62,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, containment: fl
     document holds, for every pair in which it reaches the given value.
 
     Rows that share a ``doc_id`` count as one document, and those that share an ``item_id``
-    as one item.  Rows without an id and texts of fewer than ``size`` words are in no pair.
+    as one item.  Rows without an id and texts without words are in no pair.  An item of fewer
+    than ``size`` words is in every document that has them in a row, common words too.
     """
-    shingles = staged(shingled(items.filter("item_id is not null"), "item_id", text, size).distinct(), "item-shingles")
+    shingles = staged(item_shingles(items.filter("item_id is not null"), text, size), "item-shingles")
+    lengths = [r[0] for r in shingles.select("length").distinct().collect()] or [size]
     sizes = shingles.groupBy("item_id").agg(F.count("*").alias("n_shingles"), F.sort_array(F.collect_list("shingle")).alias("_lowest"))
     # An item of a partition has up to twice its least number of shingles.  A text that holds
     # the given share of them lacks fewer than the sketch keeps.
@@ -48,9 +74,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, containment: fl
     sketches = staged(sizes.select("item_id", F.explode(F.slice(
         "_lowest", 1, F.floor(most * (1 - containment) + 1e-9).cast("int") + 1)).alias("shingle")), "item-sketches")
     named = docs.filter("doc_id is not null")
-    hits = staged(shingled(named, "doc_id", text, size).join(_sent(sketches.select("shingle").distinct()), "shingle")
+    hits = staged(shingled(named, "doc_id", text, lengths).join(_sent(sketches.select("shingle").distinct()), "shingle")
                   .select("doc_id").distinct(), "documents-hit")
-    found = shingled(named.join(_sent(hits), "doc_id", "left_semi"), "doc_id", text, size)
+    found = shingled(named.join(_sent(hits), "doc_id", "left_semi"), "doc_id", text, lengths)
     return (found.join(_sent(shingles), "shingle").groupBy("doc_id", "item_id")
             .agg(F.count_distinct("shingle").alias("n_shared"))
             .join(_sent(sizes.select("item_id", "n_shingles")), "item_id")

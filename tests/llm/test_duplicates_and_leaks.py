@@ -74,14 +74,21 @@ def test_leaks_match_brute_force(spark):
             words[draw.randrange(len(words))] = "other"
         texts.append(" ".join(_words(draw, draw.randrange(400)) + words + _words(draw, 50)).upper())
 
-    def shingles(text):
+    def shingles(text, size):
         words = text.lower().split()
-        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+        return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
     expected = {(i, j) for i, t in enumerate(texts) for j, item in enumerate(items)
-                if (s := shingles(item)) and len(s & shingles(t)) >= 0.8 * len(s) - 1e-12}
+                if (n := min(5, len(item.split()))) and len((s := shingles(item, n)) & shingles(t, n)) >= 0.8 * len(s) - 1e-12}
     docs = spark.createDataFrame([*enumerate(texts), (None, texts[3]), (99, None), (1, texts[1])], "doc_id long, text string")
     tests = spark.createDataFrame([*enumerate(items), (None, items[3]), (50, None), (2, items[2])], "item_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, tests).collect()} == expected
     assert len(expected) > 20
     assert find_leaks(docs, tests.limit(0)).count() == 0 and find_leaks(docs.limit(0), tests).count() == 0
+
+
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "日本で一番高い山は何ですか"), (3, "中国的首都"), (4, "?!")], "item_id long, text string")
+    docs = spark.createDataFrame([(10, "Quiz: who wrote FAUST, and when"), (11, "who wrote of Faust"), (12, "問題。日本で一番高い山は何ですか？富士山です"),
+                                  (13, "北京是中国的首都。"), (14, "中国的大首都"), (15, "")], "doc_id long, text string")
+    assert {tuple(r) for r in find_leaks(docs, items).collect()} == {(10, 1, 1.0), (12, 2, 1.0), (13, 3, 1.0)}
