@@ -23,23 +23,32 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return scores.filter("score >= 0.3").select("document.*")
 
 
-def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate component (5-word shingles, similarity 0.8).
+def with_own_keys(docs: DataFrame) -> DataFrame:
+    """Each row as ``document``, its ``text``, and a key of its own as ``doc_id``: merged
+    sources may repeat ids or lack them.  Written, so that the keys stay the same."""
+    return staged(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("document")), "rows")
+
 
-    Of rows that repeat the kept document's id, one stays; rows without an id all stay.
-    """
-    found = staged(near_duplicates.near_duplicates(docs), "components").filter("doc_id is not null")
-    ids = found.groupBy("doc_id").agg(F.count("*").alias("_rows"), F.min("component_id").alias("_component"))
-    odd = staged(ids.filter("_rows > 1 or _component < doc_id"), "duplicates")
-    once = docs.join(odd.select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(odd.filter("_component = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).select(*docs.columns)
+def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps one document of each near-duplicate component (5-word shingles, similarity 0.8):
+    the one with the smallest id."""
+    rows = with_own_keys(docs)
+    found = staged(near_duplicates.near_duplicates(rows), "components")
+    copies = found.filter("component_id < doc_id").select("doc_id", "component_id")
+    first = copies.select("component_id").distinct().select(F.col("component_id").alias("doc_id"), "component_id")
+    members = staged(copies.unionByName(first), "copies")
+    ids = rows.select("doc_id", F.col("document.doc_id").alias("_id"))
+    kept = members.join(ids, "doc_id").groupBy("component_id").agg(
+        F.min(F.struct(F.col("_id").isNull(), "_id", "doc_id"))["doc_id"].alias("doc_id"))
+    dropped = staged(members.join(kept, "doc_id", "left_anti").select("doc_id"), "duplicates")
+    return rows.join(dropped, "doc_id", "left_anti").select("document.*")
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = staged(benchmark_leaks.find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_own_keys(docs)
+    leaks = staged(benchmark_leaks.find_leaks(rows, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaks")
+    return rows.join(leaks, "doc_id", "left_anti").select("document.*")
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

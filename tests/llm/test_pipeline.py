@@ -19,6 +19,16 @@ def test_stages_keep_columns_and_take_effect(spark, odd_dir):
     assert last.columns == ["doc_id", "token_ids", "n_tokens"] and last.count() == docs.count()
 
 
+def test_rows_that_repeat_or_lack_ids_are_judged_each(spark, odd_dir):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    docs = spark.createDataFrame([(7, a), (7, b), (3, a), (None, c), (None, c), (None, d), (9, d), (None, None)], "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, odd_dir)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(3, a), (7, b), (None, c), (9, d), (None, None)]))
+    item = spark.read.parquet(odd_dir + "/benchmark.parquet").filter("length(text) > 60").first()["text"]
+    docs = spark.createDataFrame([(7, a), (7, item), (None, item), (None, c)], "doc_id long, text string")
+    assert sorted(map(str, map(tuple, corpus_pipeline.unleaked_documents(spark, docs, odd_dir).collect()))) == sorted(map(str, [(7, a), (None, c)]))
+
+
 def test_empty_documents(spark, odd_dir):
     docs = spark.read.parquet(odd_dir + "/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
