@@ -1,10 +1,10 @@
 """Personal data in documents: known forms, and identifiers found by their context.
 
 E-mail addresses, IP addresses, card and phone numbers are found by form.  They are the
-seeds of a bootstrapped search: the words before a seed are a pattern, and patterns and
-the identifiers that follow them make a graph that Spark scores in turns.  A pattern
-earns trust by the trusted identifiers that follow it, an identifier by its patterns.
-What follows a highly trusted pattern is personal data too, whatever its form.
+seeds of a bootstrapped search: the words before a seed are a pattern, and a pattern is
+trusted if nearly all that follows it anywhere are seeds.  What follows a trusted pattern
+is personal data too, whatever its form, and a seed for other patterns, until no pattern
+is added.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ _IP = re.compile(r"[0-9]++((?:\.[0-9]+){3})?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
-#: Digits that an identifier of unknown form has at least.
-_LEAST_DIGITS = 5
+_WORD = re.compile(r"\S+")
+#: A further group of an identifier that is written in groups, such as an account number.
+_GROUP = re.compile(r" (?:[A-Z]+ )?[A-Z]*[0-9][A-Z0-9]*(?![^\s.,;:!?)])")
 
 
 def _luhn(digits: str) -> bool:
@@ -65,90 +66,107 @@ def find_known(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def candidates(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
-    """Known spans, and other words with digits enough to be identifiers, each with the
-    pattern that leads to it: the two words before, their digits written as 0."""
-    spans = sorted((start, end, True) for _, start, end in known)
-    seeds, reach, done = list(spans), 0, 0
-    for m in _DIGITS.finditer(text):
-        if m.start() < done:
-            continue
+def pattern_before(text: str, start: int) -> str:
+    """The two words before, their digits written as 0."""
+    return _DIGITS.sub("0", " ".join(text[max(0, start - 60):start].lower().split()[-2:]))
+
+
+def followers(text: str, known: list[tuple[str, int, int]], patterns: frozenset[str] | None) -> Iterator[tuple[str, int, int]]:
+    """Pattern, start and end of what follows any of ``patterns`` (None: all), besides known
+    spans: a word, or groups with digits."""
+    spans, k, reach = sorted((start, end) for _, start, end in known), 0, 0
+    first = second = ""
+    for m in _WORD.finditer(text):
+        word, before = m[0], f"{first} {second}"
+        first, second = second, word.lower() if word.isalpha() else _DIGITS.sub("0", word.lower())
         start, end = m.span()
-        while start > done and not text[start - 1].isspace():
-            start -= 1
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        done = end
-        while not text[start].isalnum():
+        if start < reach:
+            continue
+        # Most words follow no pattern, which is seen without a closer look.
+        if patterns is not None and before not in patterns and before[0] != " " and len(before) < 58 and word[0].isalnum():
+            continue
+        while start < end and not text[start].isalnum():
             start += 1
-        while not text[end - 1].isalnum():
+        while end > start and not text[end - 1].isalnum():
             end -= 1
-        while seeds and seeds[0][0] < end:
-            reach = max(reach, seeds.pop(0)[1])
-        if start >= reach and sum(map(len, _DIGITS.findall(text, start, end))) >= _LEAST_DIGITS:
-            spans.append((start, end, False))
-    return [{"pattern": _DIGITS.sub("0", " ".join(text[max(0, start - 60):start].lower().split()[-2:])),
-             "instance": text[start:end], "seed": seed, "start": start, "end": end} for start, end, seed in spans]
-
-
-def scan(docs: DataFrame, keep: tuple[str, ...], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of every document, ``known`` (spans by kind, then start) and
-    ``candidates`` of the search by context."""
-    rows = docs.select(docs[text].alias("_text"), *keep)
-    known = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    found = pa.list_(pa.struct([("pattern", pa.string()), ("instance", pa.string()), ("seed", pa.bool_()),
-                                ("start", pa.int32()), ("end", pa.int32())]))
-
+        while k < len(spans) and spans[k][0] < end:
+            reach, k = max(reach, spans[k][1]), k + 1
+        if start == end or start < reach:
+            continue
+        pattern = pattern_before(text, start)
+        if patterns is None or pattern in patterns:
+            if _DIGITS.search(text, start, end):
+                while (group := _GROUP.match(text, end)) and not (k < len(spans) and spans[k][0] < group.end()):
+                    end = group.end()
+            reach = end
+            yield pattern, start, end
+
+
+def mentions(docs: DataFrame, text: str, patterns: frozenset[str] | None = None, seeds: bool = False) -> DataFrame:
+    """Different pairs of ``pattern`` and ``instance`` (a hash): of known forms if ``seeds``,
+    else of all other followers of ``patterns``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_text"):
-                texts = [x or "" for x in part.column(0).to_pylist()]
-                spans = [find_known(x) for x in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[1:], pa.array([[dict(zip(("kind", "start", "end"), x)) for x in row] for row in spans], known),
-                     pa.array(map(candidates, texts, spans), found)],
-                    [*part.schema.names[1:], "known", "candidates"])
+                pairs = set()
+                for x in filter(None, part.column(0).to_pylist()):
+                    known = find_known(x)
+                    places = ((pattern_before(x, s), s, e) for _, s, e in known) if seeds else followers(x, known, patterns)
+                    pairs.update((p, x[s:e]) for p, s, e in places)
+                yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)], ["pattern", "instance"])
 
-    return rows.mapInArrow(run, T.StructType([
-        *rows.schema.fields[1:],
-        *T._parse_datatype_string("known array<struct<kind:string,start:int,end:int>>, candidates array<struct<"
-                                  "pattern:string,instance:string,seed:boolean,start:int,end:int>>").fields]))
+    return (docs.select(docs[text].alias("_text")).mapInArrow(run, "pattern string, instance string")
+            .select("pattern", F.xxhash64("instance").alias("instance")).distinct())
 
 
-def trusted_patterns(found: DataFrame, least_seeds: int = 5, trust: float = 0.9, turns: int = 2) -> DataFrame:
-    """Patterns that lead to personal data, from ``found`` (pattern, instance, seed).
+def trusted_patterns(docs: DataFrame, text: str, least_seeds: int = 5, trust: float = 0.9) -> frozenset[str]:
+    """Patterns that lead to personal data.
 
     Only different instances count, so copies of a text earn no trust.  A pattern's score
-    is the mean trust of its instances, held down by one distrusted instance more; seeds
-    have trust 1, other instances the mean score of their patterns.  A pattern is trusted
-    at ``trust``, if at least ``least_seeds`` different seeds follow it.
+    is the share of seeds among all that follows it, held down by one other instance more.
+    It is trusted at ``trust``, if at least ``least_seeds`` different seeds follow it.
+    What follows a trusted pattern is a seed for all others.
     """
-    edges = found.groupBy("pattern", F.xxhash64("instance").alias("instance")).agg(F.max("seed").alias("seed"))
-    judged = edges.withColumn("worth", F.col("seed").cast("double"))
-    for turn in range(turns):
-        patterns = (judged.groupBy("pattern")
-                    .agg((F.sum("worth") / (F.count("*") + 1)).alias("score"), F.count_if("seed").alias("seeds"))
-                    .filter(F.col("seeds") >= least_seeds))
-        if turn + 1 < turns:
-            reached = edges.join(patterns, "pattern").groupBy("instance").agg(F.avg("score").alias("score"))
-            judged = edges.join(reached, "instance", "left").withColumn(
-                "worth", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("score", F.lit(0.0)))).drop("score")
-    return patterns.filter(F.col("score") >= trust).select("pattern", "score")
+    seeds, trusted = staged(mentions(docs, text, seeds=True), "seeds"), frozenset()
+    while True:
+        counts = staged(seeds.groupBy("pattern").agg(F.count("*").alias("seeds")).filter(F.col("seeds") >= least_seeds), "seed-counts")
+        led = frozenset(r[0] for r in counts.select("pattern").collect()) - trusted
+        if not led:
+            return trusted
+        others = mentions(docs, text, led).join(seeds, ["pattern", "instance"], "left_anti").groupBy("pattern").agg(F.count("*").alias("others"))
+        score = F.col("seeds") / (F.col("seeds") + F.coalesce("others", F.lit(0)) + 1)
+        added = frozenset(r[0] for r in counts.join(others, "pattern", "left").filter(score >= trust).select("pattern").collect()) & led
+        if not added:
+            return trusted
+        trusted |= added
+        found = staged(mentions(docs, text, added).select("instance").distinct(), "identifiers")
+        seeds = staged(seeds.unionByName(mentions(docs, text).join(found, "instance", "left_semi").select("pattern", "instance")).distinct(), "seeds")
 
 
 def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
-    """The columns ``keep`` of every document, ``known`` spans and ``by_context`` spans, as
-    arrays of (kind, start, end) in code points, ends exclusive.
+    """The columns ``keep`` of every document, ``known`` spans (by kind, then start) and
+    ``by_context`` spans, as arrays of (kind, start, end) in code points, ends exclusive.
 
     Null and empty texts hold none.  Repeated rows are searched each.  ``keep`` may name
-    any columns but ``known``, ``by_context``, ``candidates`` and ``_row``.
+    any columns but ``known`` and ``by_context``.  ``docs`` is read several times.
     """
-    rows = staged(scan(docs, keep, text).withColumn("_row", F.monotonically_increasing_id()), "personal-data")
-    found = rows.select("_row", F.inline("candidates"))
-    spans = (found.filter("not seed").join(trusted_patterns(found), "pattern").groupBy("_row")
-             .agg(F.sort_array(F.collect_list(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("by_context")))
-    return (rows.drop("candidates").join(spans, "_row", "left").drop("_row")
-            .withColumn("by_context", F.coalesce("by_context", F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)"))))
+    patterns = trusted_patterns(docs, text)
+    rows = docs.select(docs[text].alias("_text"), *keep)
+    spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "_text"):
+                texts = [x or "" for x in part.column(0).to_pylist()]
+                known = [find_known(x) for x in texts]
+                context = [[("context", s, e) for _, s, e in followers(x, k, patterns)] if patterns else [] for x, k in zip(texts, known)]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[1:], *(pa.array([[dict(zip(("kind", "start", "end"), x)) for x in row] for row in found], spans)
+                                          for found in (known, context))],
+                    [*part.schema.names[1:], "known", "by_context"])
+
+    found = T._parse_datatype_string("known array<struct<kind:string,start:int,end:int>>, by_context array<struct<kind:string,start:int,end:int>>")
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields[1:], *found.fields]))
 
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:

@@ -67,3 +67,15 @@ def test_context_finds_identifiers_of_unknown_form(spark):
     clean = {r["doc_id"]: r["text"] for r in pd.redact(found).collect()}
     assert clean[100] == "please write to member [CONTEXT] today" and clean[5] == "text 5 write to member [EMAIL] now"
     assert pd.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_found_identifiers_lead_to_further_patterns_and_forms(spark):
+    forms = ["jane(at)corp.example", "DE00 3704 0044 0532 0130 00", "555 01 23 45", *(f"AB-{i}" for i in range(30))]
+    rows = [f"write to member u{i}@mail.example now" for i in range(400)] + [f"write to member {x} now" for x in forms]
+    rows += [f"his passport no {x} is valid" for x in forms] + ["her passport no XY-1 is valid"]
+    rows += [f"please ask for v{i}@mail.example" for i in range(9)] + [f"please ask for {w}" for w in ("help", "more", "tea", "77123")]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r["text"] for r in pd.redact(pd.find_personal_data(docs, keep=("text",))).collect()}
+    assert clean == {"write to member [EMAIL] now", "write to member [CONTEXT] now", "his passport no [CONTEXT] is valid",
+                     "her passport no [CONTEXT] is valid", "please ask for [EMAIL]", "please ask for help", "please ask for more",
+                     "please ask for tea", "please ask for 77123"}
