@@ -27,10 +27,30 @@ def ranks():
 
 def test_byte_ids_match_and_decode(ranks):
     own, library = ByteBpe(ranks), tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    for text in TEXTS:
-        ids = own.encode(text)
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), text[:50]
-        assert own.decode(ids) == text.encode()
+    for learned in (False, True):
+        if learned:
+            own.learn(TEXTS)
+        for text in TEXTS:
+            ids = own.encode(text)
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), text[:50]
+            assert own.decode(ids) == text.encode()
+
+
+def test_merges_that_make_a_lower_rank_possible():
+    """Vocabularies made up for the test, whose ranks don't follow the order in which tokens can arise."""
+    lower = 0
+    for seed in range(40):
+        draw = random.Random(seed)
+        joined = list({bytes(draw.choice(b"abc") for _ in range(draw.randint(2, 5))) for _ in range(25)})
+        made = {bytes([b]): b for b in range(256)} | {token: 256 + k for k, token in enumerate(joined)}
+        own, library = ByteBpe(made, ".+"), tiktoken.Encoding("made", pat_str=".+", mergeable_ranks=made, special_tokens={})
+        pieces = ["".join(draw.choice("abc") for _ in range(draw.randint(1, 30))) for _ in range(100)]
+        alone = own.merge
+        own.merge = lambda piece: calls.append(piece) or alone(piece)
+        calls = []
+        assert [np.frombuffer(x, "<u4").tolist() for x in own.merge_all([p.encode() for p in pieces])] == [library.encode_ordinary(p) for p in pieces]
+        lower += len(calls)
+    assert lower > 100
 
 
 def test_word_counts_match():
