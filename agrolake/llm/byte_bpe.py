@@ -140,8 +140,8 @@ class ByteBpe:
     def merge_all(self, pieces: list[bytes]) -> list[bytes]:
         """Packed ids of many pre-tokens, none of them empty, from one queue of ranks.
 
-        A merge may make one of a lower rank possible, which must then go first.  Few
-        vocabularies have such merges; pre-tokens in which one turns up are merged alone.  One
+        A merge may make one of a lower or the same rank possible, which must then go first.
+        Few vocabularies have such merges; pre-tokens in which one turns up are merged alone.  One
         that is a token itself stays whole.
         """
         ends = np.cumsum([len(p) for p in pieces])
@@ -168,7 +168,7 @@ class ByteBpe:
                     buckets[rank] = []
                     filled.add(rank)
                 buckets[rank].append(at[start:stop])
-            return at[(ranks >= 0) & (ranks < lowest)]
+            return at[(ranks >= 0) & (ranks <= lowest)]
 
         lowest = -1
         offer(np.arange(n))
@@ -184,6 +184,10 @@ class ByteBpe:
                 at = at[(place - first) % 2 == 0]
             lost = after[at]
             end = after[at] = after[lost]
+            # Where two merges touch, the first one meets the second's left part for a moment.
+            beside = np.flatnonzero((end[:-1] == at[1:]) & ~border[at[1:]])
+            met = self._join(np.full(len(beside), lowest), token[at[beside + 1]])
+            alone.append(at[beside[(met >= 0) & (met <= lowest)]])
             before[end], token[at] = at, lowest
             gone[lost], here[lost] = True, -1
             alone.append(offer(np.concatenate([at, before[at[~border[at]]]])))

@@ -41,7 +41,7 @@ def test_merges_that_make_a_lower_rank_possible():
     lower = 0
     for seed in range(40):
         draw = random.Random(seed)
-        joined = list({bytes(draw.choice(b"abc") for _ in range(draw.randint(2, 5))) for _ in range(25)})
+        joined = list(dict.fromkeys(bytes(draw.choice(b"abc") for _ in range(draw.randint(2, 5))) for _ in range(25)))
         made = {bytes([b]): b for b in range(256)} | {token: 256 + k for k, token in enumerate(joined)}
         own, library = ByteBpe(made, ".+"), tiktoken.Encoding("made", pat_str=".+", mergeable_ranks=made, special_tokens={})
         pieces = ["".join(draw.choice("abc") for _ in range(draw.randint(1, 30))) for _ in range(100)]
