@@ -10,7 +10,8 @@ is added.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from agrolake.llm.staging import staged
 from agrolake.llm.text_arrays import slices
 from agrolake.sources.tables import read_table
 
+#: Patterns or identifiers that are sent to all tasks at once.
+AT_ONCE = 1_000_000
 KINDS = ("email", "ip", "card", "phone")
 #: Characters before the @ of an address.
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -66,34 +69,43 @@ def find_known(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _plain(word: str) -> str:
+    return word.lower() if word.isalpha() else _DIGITS.sub("0", word.lower())
+
+
 def pattern_before(text: str, start: int) -> str:
-    """The two words before, their digits written as 0."""
-    return _DIGITS.sub("0", " ".join(text[max(0, start - 60):start].lower().split()[-2:]))
+    """The two words before, in lower case, their digits written as 0."""
+    size = 64
+    while len(found := text[max(0, start - size):start].split()) < 3 and size < start:
+        size *= 2
+    return " ".join(map(_plain, found[-2:]))
 
 
-def followers(text: str, known: list[tuple[str, int, int]], patterns: frozenset[str] | None) -> Iterator[tuple[str, int, int]]:
+def followers(text: str, known: list[tuple[str, int, int]], patterns: Container[str] | None = None,
+              first_words: Container[str] | None = None) -> Iterator[tuple[str, int, int]]:
     """Pattern, start and end of what follows any of ``patterns`` (None: all), besides known
-    spans: a word, or groups with digits."""
+    spans: a word, or groups with digits.  Only what starts with one of ``first_words``, if given."""
     spans, k, reach = sorted((start, end) for _, start, end in known), 0, 0
-    first = second = ""
+    last = before = ""
     for m in _WORD.finditer(text):
-        word, before = m[0], f"{first} {second}"
-        first, second = second, word.lower() if word.isalpha() else _DIGITS.sub("0", word.lower())
+        word, pattern = m[0], before
+        last, before = _plain(word), f"{last} {_plain(word)}" if last else _plain(word)
         start, end = m.span()
-        if start < reach:
-            continue
         # Most words follow no pattern, which is seen without a closer look.
-        if patterns is not None and before not in patterns and before[0] != " " and len(before) < 58 and word[0].isalnum():
+        if start < reach or patterns is not None and pattern not in patterns and word[0].isalnum():
             continue
         while start < end and not text[start].isalnum():
             start += 1
         while end > start and not text[end - 1].isalnum():
             end -= 1
+        if first_words is not None and text[start:end] not in first_words:
+            continue
         while k < len(spans) and spans[k][0] < end:
             reach, k = max(reach, spans[k][1]), k + 1
         if start == end or start < reach:
             continue
-        pattern = pattern_before(text, start)
+        if start > m.start():  # what parts it from the white space counts as a word
+            pattern = " ".join([*pattern.split(" ")[-1:], _plain(text[m.start():start])]).lstrip(" ")
         if patterns is None or pattern in patterns:
             if _DIGITS.search(text, start, end):
                 while (group := _GROUP.match(text, end)) and not (k < len(spans) and spans[k][0] < group.end()):
@@ -102,45 +114,82 @@ def followers(text: str, known: list[tuple[str, int, int]], patterns: frozenset[
             yield pattern, start, end
 
 
-def mentions(docs: DataFrame, text: str, patterns: frozenset[str] | None = None, seeds: bool = False) -> DataFrame:
-    """Different pairs of ``pattern`` and ``instance`` (a hash): of known forms if ``seeds``,
-    else of all other followers of ``patterns``."""
+def _mentions(docs: DataFrame, text: str, find: Callable[[str], Iterable[tuple[str, int, int]]], limits: dict[str, int] | None = None) -> DataFrame:
+    """Different pairs of ``pattern`` and ``instance`` that ``find`` gives for each text.  With
+    ``limits``, a task may stop once it has written more different instances of a pattern."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written: dict[str, set[str]] = defaultdict(set)
         for batch in batches:
             for part in slices(batch, "_text"):
                 pairs = set()
                 for x in filter(None, part.column(0).to_pylist()):
-                    known = find_known(x)
-                    places = ((pattern_before(x, s), s, e) for _, s, e in known) if seeds else followers(x, known, patterns)
-                    pairs.update((p, x[s:e]) for p, s, e in places)
+                    for pattern, start, end in find(x):
+                        if limits is None:
+                            pairs.add((pattern, x[start:end]))
+                        elif len(of := written[pattern]) <= limits[pattern] and x[start:end] not in of:
+                            of.add(x[start:end])
+                            pairs.add((pattern, x[start:end]))
                 yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)], ["pattern", "instance"])
 
-    return (docs.select(docs[text].alias("_text")).mapInArrow(run, "pattern string, instance string")
-            .select("pattern", F.xxhash64("instance").alias("instance")).distinct())
+    return docs.select(docs[text].alias("_text")).mapInArrow(run, "pattern string, instance string").distinct()
+
+
+def _blocks(table: DataFrame, key: str) -> Iterator[pa.Table]:
+    """The rows of a written table, so many at a time that all tasks can hold them."""
+    blocks = -(-table.count() // AT_ONCE)
+    for k in range(blocks):
+        yield table.filter(F.pmod(F.xxhash64(key), F.lit(blocks)) == k).toArrow()
 
 
-def trusted_patterns(docs: DataFrame, text: str, least_seeds: int = 5, trust: float = 0.9) -> frozenset[str]:
+def _known_places(text: str) -> Iterator[tuple[str, int, int]]:
+    return ((pattern_before(text, start), start, end) for _, start, end in find_known(text))
+
+
+def trusted_patterns(docs: DataFrame, text: str = "text", trust: float = 0.9) -> frozenset[str]:
     """Patterns that lead to personal data.
 
     Only different instances count, so copies of a text earn no trust.  A pattern's score
-    is the share of seeds among all that follows it, held down by one other instance more.
-    It is trusted at ``trust``, if at least ``least_seeds`` different seeds follow it.
-    What follows a trusted pattern is a seed for all others.
+    is the share of seeds among all that follows it, held down by one other instance more;
+    it is trusted at ``trust``.  What follows a trusted pattern is a seed for all others.
+
+    The texts are read once for each block of patterns that might still be trusted.  A
+    pattern with too many other instances in one task is refuted there, so that tasks
+    write little, however common its words are.  Trusted patterns are held by all tasks.
     """
-    seeds, trusted = staged(mentions(docs, text, seeds=True), "seeds"), frozenset()
+    spark = docs.sparkSession
+    seeds, trusted = staged(_mentions(docs, text, _known_places).select("pattern", F.xxhash64("instance").alias("instance"), F.lit(False).alias("found")), "seeds"), set()
+    others_per_seed = (1 - trust) / trust
     while True:
-        counts = staged(seeds.groupBy("pattern").agg(F.count("*").alias("seeds")).filter(F.col("seeds") >= least_seeds), "seed-counts")
-        led = frozenset(r[0] for r in counts.select("pattern").collect()) - trusted
-        if not led:
-            return trusted
-        others = mentions(docs, text, led).join(seeds, ["pattern", "instance"], "left_anti").groupBy("pattern").agg(F.count("*").alias("others"))
-        score = F.col("seeds") / (F.col("seeds") + F.coalesce("others", F.lit(0)) + 1)
-        added = frozenset(r[0] for r in counts.join(others, "pattern", "left").filter(score >= trust).select("pattern").collect()) & led
+        # A pattern without any other instance still needs so many seeds.
+        counts = seeds.groupBy("pattern").agg(F.count("*").alias("seeds"), F.count_if("found").alias("found"))
+        open_ = staged(counts.withColumn("allowed", F.floor(F.col("seeds") * others_per_seed - 1 + 1e-9)).filter("allowed >= 0"), "open-patterns")
+        added: set[str] = set()
+        for block in _blocks(open_, "pattern"):
+            limits = {p: allowed + found for p, allowed, found in zip(*(block.column(n).to_pylist() for n in ("pattern", "allowed", "found"))) if p not in trusted}
+            if not limits:
+                continue
+            shared = spark.sparkContext.broadcast(limits)
+            found = _mentions(docs, text, lambda x: followers(x, find_known(x), shared.value), shared.value)
+            others = (found.select("pattern", F.xxhash64("instance").alias("instance")).join(seeds, ["pattern", "instance"], "left_anti")
+                      .groupBy("pattern").agg(F.count("*").alias("others")))
+            refuted = others.join(open_, "pattern").filter("others > allowed").select("pattern")
+            added |= limits.keys() - set(refuted.toArrow().column(0).to_pylist())
         if not added:
-            return trusted
+            return frozenset(trusted)
         trusted |= added
-        found = staged(mentions(docs, text, added).select("instance").distinct(), "identifiers")
-        seeds = staged(seeds.unionByName(mentions(docs, text).join(found, "instance", "left_semi").select("pattern", "instance")).distinct(), "seeds")
+        new = spark.sparkContext.broadcast(frozenset(added))
+        identifiers = staged(_mentions(docs, text, lambda x: followers(x, find_known(x), new.value)).select("instance").distinct(), "identifiers")
+        for block in _blocks(identifiers, "instance"):
+            wanted = frozenset(block.column(0).to_pylist())
+            sought = spark.sparkContext.broadcast((wanted, frozenset(x.split(" ")[0] for x in wanted)))
+            again = _mentions(docs, text, lambda x: (f for f in followers(x, find_known(x), None, sought.value[1]) if x[f[1]:f[2]] in sought.value[0]))
+            more = again.select("pattern", F.xxhash64("instance").alias("instance"), F.lit(True).alias("found"))
+            seeds = staged(seeds.unionByName(more).groupBy("pattern", "instance").agg(F.min("found").alias("found")), "seeds")
+
+
+def _spans(text: str, patterns: frozenset[str]) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
+    known = find_known(text)
+    return known, [("context", start, end) for _, start, end in followers(text, known, patterns)] if patterns else []
 
 
 def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -157,41 +206,36 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_text"):
-                texts = [x or "" for x in part.column(0).to_pylist()]
-                known = [find_known(x) for x in texts]
-                context = [[("context", s, e) for _, s, e in followers(x, k, patterns)] if patterns else [] for x, k in zip(texts, known)]
+                found = [_spans(x or "", patterns) for x in part.column(0).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[1:], *(pa.array([[dict(zip(("kind", "start", "end"), x)) for x in row] for row in found], spans)
-                                          for found in (known, context))],
+                    [*part.columns[1:], *(pa.array([[dict(zip(("kind", "start", "end"), x)) for x in row[k]] for row in found], spans) for k in (0, 1))],
                     [*part.schema.names[1:], "known", "by_context"])
 
     found = T._parse_datatype_string("known array<struct<kind:string,start:int,end:int>>, by_context array<struct<kind:string,start:int,end:int>>")
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields[1:], *found.fields]))
 
 
-def redact(found: DataFrame, text: str = "text") -> DataFrame:
-    """Writes ``[KIND]`` over every span in ``text``; spans that overlap become one.  Drops
-    the columns of spans; a null text stays null."""
-    rows = found.withColumn("_spans", F.concat("known", "by_context")).drop("known", "by_context")
-    at, last = rows.columns.index(text), len(rows.columns) - 1
+def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
+    """All columns of ``docs``, with ``[KIND]`` written over every span of personal data in
+    ``text``; spans that overlap become one.  A null text stays null, and repeated rows stay."""
+    patterns, at = trusted_patterns(docs, text), docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text):
-                clean = [x and masked(x, spans) for x, spans in zip(part.column(at).to_pylist(), part.column(last).to_pylist())]
-                columns = part.columns[:last]
-                columns[at] = pa.array(clean, part.schema.field(at).type)
-                yield pa.RecordBatch.from_arrays(columns, part.schema.names[:last])
+                columns = part.columns
+                columns[at] = pa.array([x and masked(x, sum(_spans(x, patterns), [])) for x in columns[at].to_pylist()], columns[at].type)
+                yield pa.RecordBatch.from_arrays(columns, part.schema.names)
 
-    return rows.mapInArrow(run, T.StructType(rows.schema.fields[:last]))
+    return docs.mapInArrow(run, docs.schema)
 
 
-def masked(text: str, spans: list[dict]) -> str:
+def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
     parts, done = [], 0
-    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if span["start"] >= done:
-            parts += text[done:span["start"]], f"[{span['kind'].upper()}]"
-        done = max(done, span["end"])
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= done:
+            parts += text[done:start], f"[{kind.upper()}]"
+        done = max(done, end)
     return "".join(parts) + text[done:]
 
 

@@ -59,18 +59,28 @@ def host_limits(measured: DataFrame, host: str) -> DataFrame:
     """For every host, how far its documents may go in each rule (``limit_<rule>``), in
     multiples of what the rule allows.
 
-    The prior of each rule is the beta distribution with the mean and variance of the
-    hosts' own rates.  The limit is the prior's mean over the host's shrunk rate, but at
-    least 1 and at most the rule's clear failure.
+    The prior of each rule is the beta distribution with the mean of the hosts' own rates,
+    whose spread is what these differ by beyond chance.  Where hosts have one
+    document each, nothing tells them apart, and all get the common limit.  The limit is the
+    prior's mean over the host's shrunk rate, but at least 1 and at most the rule's clear failure.
     """
     hosts = measured.groupBy(host).agg(
         F.count("*").alias("_docs"), *(F.avg(F.expr(f"cast({_degree(name)} > 1 as double)")).alias(name) for name in RULES))
     hosts = staged(hosts, "host-rates")
-    seen = hosts.agg(*(f(name).alias(f"{f.__name__}_{name}") for name in RULES for f in (F.avg, F.var_pop))).first()
+    n = F.col("_docs").cast("double")
+    seen = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("docs"), F.sum(n * n).alias("squares"), *(F.avg(name).alias(name) for name in RULES), *(
+        F.sum(n * F.col(name) ** power).alias(f"{name}_{power}") for name in RULES for power in (1, 2))).first()
     limits = []
     for name, (_, clear) in RULES.items():
-        mean, variance = seen[f"avg_{name}"] or 0.0, seen[f"var_pop_{name}"] or 0.0
-        weight = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6) if variance else 1e6
+        mean, pooled = seen[name] or 0.0, (seen[f"{name}_1"] or 0.0) / max(seen["docs"] or 0.0, 1.0)
+        # Share of the variance of single documents that lies between hosts.  By chance alone,
+        # the rates would differ as if each host but one were one more document.
+        by_chance, room = seen["hosts"] - 1, (seen["docs"] or 0.0) - (seen["squares"] or 0.0) / max(seen["docs"] or 0.0, 1.0)
+        between = 0.0
+        if 0 < pooled < 1 and room > by_chance + 1e-9:
+            apart = (seen[f"{name}_2"] - seen["docs"] * pooled ** 2) / (pooled * (1 - pooled))
+            between = (apart - by_chance) / (room - by_chance)
+        weight = min(max(1 / between - 1, 1.0), 1e6) if between > 0 else 1e6
         shrunk = (F.col(name) * F.col("_docs") + mean * weight) / (F.col("_docs") + weight)
         limit = F.least(F.lit(clear), F.greatest(F.lit(1.0), mean / shrunk)) if mean else F.lit(1.0)
         limits.append(limit.alias(f"limit_{name}"))
@@ -82,7 +92,7 @@ def judge_documents(docs: DataFrame, host: str = "source", keep: tuple[str, ...]
     or more than half of them in repeats) and ``kept``.
 
     A null text has no words and fails.  Documents without a host are judged as one host's.
-    Repeated rows are judged each.
+    Repeated rows are judged each.  ``keep`` may name any columns but those that are added.
     """
     measured = staged(measures(docs.withColumn("_host", F.coalesce(docs[host].cast("string"), F.lit(""))), (*keep, "_host"), text), "measures")
     at_fault = " or ".join(f"{_degree(name)} > limit_{name}" for name in RULES)
