@@ -2,10 +2,11 @@
 
 A document holds many more shingles than a test item, so a MinHash signature of the
 document would lose the item.  Instead, items are partitioned by size, and each
-partition keeps the lowest hashes of its items, as many as leave at least one in any
-text that contains enough of the item.  Documents are searched for these few hashes,
-and only documents with a hit are compared shingle by shingle.  An item shorter than a
-shingle is searched for as one run of all its words.
+partition keeps a few hashes of its items, as many as leave at least one in any text
+that contains enough of the item.  They are the lowest ones among the shingles that the
+fewest items share, so that a phrase of many questions doesn't lead to all of them.
+Documents are searched for these hashes, and only pairs with a hit are compared shingle
+by shingle.  An item shorter than a shingle is searched for as one run of all its words.
 """
 
 from __future__ import annotations
@@ -46,10 +47,11 @@ def shingled(texts: DataFrame, key: str, text: str, lengths: list[int]) -> DataF
 
 def item_shingles(items: DataFrame, text: str, size: int) -> DataFrame:
     """``item_id``, the hash of every run of ``size`` words, or of all words where there are
-    fewer, and the ``length`` of these runs."""
+    fewer, the ``length`` of these runs and the item's ``n_words``."""
     runs = " ".join(f"when {k} then {_runs(k)}" for k in range(1, size + 1))
-    return (_worded(items, "item_id", text).withColumn("length", F.least(F.size("_words"), F.lit(size))).filter("length > 0")
-            .select("item_id", "length", F.explode(F.expr(f"case length {runs} end")).alias("shingle")).distinct())
+    return (_worded(items, "item_id", text).withColumn("n_words", F.size("_words"))
+            .withColumn("length", F.least("n_words", F.lit(size))).filter("length > 0")
+            .select("item_id", "n_words", "length", F.explode(F.expr(f"case length {runs} end")).alias("shingle")).distinct())
 
 
 def _sent(table: DataFrame) -> DataFrame:
@@ -58,8 +60,8 @@ def _sent(table: DataFrame) -> DataFrame:
 
 def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, containment: float = 0.8,
                text: str = "text") -> DataFrame:
-    """``doc_id``, ``item_id``, and the share ``containment`` of the item's shingles that the
-    document holds, for every pair in which it reaches the given value.
+    """``doc_id``, ``item_id``, the share ``containment`` of the item's shingles that the document
+    holds, and the item's ``n_words``, for every pair in which it reaches the given value.
 
     Rows that share a ``doc_id`` count as one document, and those that share an ``item_id``
     as one item.  Rows without an id and texts without words are in no pair.  An item of fewer
@@ -67,20 +69,26 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, containment: fl
     """
     shingles = staged(item_shingles(items.filter("item_id is not null"), text, size), "item-shingles")
     lengths = [r[0] for r in shingles.select("length").distinct().collect()] or [size]
-    sizes = shingles.groupBy("item_id").agg(F.count("*").alias("n_shingles"), F.sort_array(F.collect_list("shingle")).alias("_lowest"))
+    shared = shingles.groupBy("shingle").agg(F.count_distinct("item_id").alias("n_items"))
+    sizes = staged(shingles.join(shared, "shingle").groupBy("item_id").agg(
+        F.max("n_words").alias("n_words"), F.count_distinct("shingle").alias("n_shingles"),
+        F.sort_array(F.collect_set(F.struct("n_items", "shingle"))).alias("_rarest")), "item-sizes")
     # An item of a partition has up to twice its least number of shingles.  A text that holds
     # the given share of them lacks fewer than the sketch keeps.
     most = F.pow(2.0, F.floor(F.log2("n_shingles")) + 1)
-    sketches = staged(sizes.select("item_id", F.explode(F.slice(
-        "_lowest", 1, F.floor(most * (1 - containment) + 1e-9).cast("int") + 1)).alias("shingle")), "item-sketches")
+    kept = F.slice("_rarest", 1, F.floor(most * (1 - containment) + 1e-9).cast("int") + 1)
+    sketches = staged(sizes.select("item_id", F.explode(kept).alias("_kept")).select("item_id", "_kept.shingle"), "item-sketches")
     named = docs.filter("doc_id is not null")
     hits = staged(shingled(named, "doc_id", text, lengths).join(_sent(sketches.select("shingle").distinct()), "shingle")
-                  .select("doc_id").distinct(), "documents-hit")
-    found = shingled(named.join(_sent(hits), "doc_id", "left_semi"), "doc_id", text, lengths)
-    return (found.join(_sent(shingles), "shingle").groupBy("doc_id", "item_id")
-            .agg(F.count_distinct("shingle").alias("n_shared"))
-            .join(_sent(sizes.select("item_id", "n_shingles")), "item_id")
-            .select("doc_id", "item_id", (F.col("n_shared") / F.col("n_shingles")).alias("containment"))
+                  .select("doc_id", "shingle").distinct(), "hits")
+    pairs = hits.join(sketches, "shingle").select("doc_id", "item_id").distinct()
+    again = named.join(_sent(hits.select("doc_id").distinct()), "doc_id", "left_semi")
+    held = (shingled(again, "doc_id", text, lengths).join(_sent(shingles.select("shingle").distinct()), "shingle")
+            .select("doc_id", "shingle").distinct())
+    return (pairs.join(shingles.select("item_id", "shingle").distinct(), "item_id").join(held, ["doc_id", "shingle"])
+            .groupBy("doc_id", "item_id").agg(F.count("*").alias("n_shared"))
+            .join(_sent(sizes.select("item_id", "n_words", "n_shingles")), "item_id")
+            .select("doc_id", "item_id", (F.col("n_shared") / F.col("n_shingles")).alias("containment"), "n_words")
             .filter(F.col("containment") >= containment))
 
 

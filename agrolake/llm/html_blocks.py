@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
 from html import unescape
+from typing import TypeVar
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>?""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -17,19 +21,52 @@ RAW = frozenset("script style noscript template textarea iframe svg object".spli
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """Tag path and text of every block with text, in page order.
+Value = TypeVar("Value")
 
-    A path element is the tag's name, then its class, id and role names.  Character
-    references are decoded, and white space inside a block is one space.
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """An open element: its tag name, the class, id and role names after it, and what holds it."""
+
+    parent: Element | None
+    tag: str
+    names: str
+
+    @property
+    def path(self) -> tuple[str, ...]:
+        """Tag and names of all elements down to this one."""
+        return (*(self.parent.path if self.parent else ()), f"{self.tag} {self.names}".strip())
+
+
+def down_to(element: Element | None, known: dict[Element | None, Value], step: Callable[[Value, Element], Value]) -> Value:
+    """What ``step`` makes of an element and its parent's value, from the outermost element down.
+
+    ``known`` holds the value of None, outside all elements, and keeps those found.
+    """
+    open_ = []
+    while element not in known:
+        open_.append(element)
+        element = element.parent
+    value = known[element]
+    for element in reversed(open_):
+        value = known[element] = step(value, element)
+    return value
+
+
+def blocks(html: str) -> list[tuple[Element | None, str]]:
+    """Innermost element and text of every block with text, in page order.
+
+    Character references are decoded, and white space inside a block is one space.  However
+    deep a page is, each tag is read once.
     """
-    found: list[tuple[tuple[str, ...], str]] = []
-    path: list[str] = []
+    found: list[tuple[Element | None, str]] = []
+    inner: Element | None = None
+    open_: Counter[str] = Counter()
     parts: list[str] = []
 
     def end_block() -> None:
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            found.append((tuple(path), text))
+            found.append((inner, text))
         parts.clear()
 
     at = 0
@@ -44,18 +81,23 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         end_block()
         if tag[1]:
-            if name in (open_ := [p.split(" ", 1)[0] for p in path]):
-                del path[len(open_) - 1 - open_[::-1].index(name):]
+            while open_[name]:
+                open_[inner.tag] -= 1
+                ended, inner = inner.tag, inner.parent
+                if ended == name:
+                    break
         elif name == "svg" and tag[3].endswith("/"):
             continue
         elif name in RAW:
             end = re.compile(f"</{name}", re.I).search(html, at)
             at = end.start() if end else len(html)
         elif name not in VOID:
-            if name in SELF_ENDING and path and path[-1].split(" ", 1)[0] == name:
-                path.pop()
+            if name in SELF_ENDING and inner and inner.tag == name:
+                open_[name] -= 1
+                inner = inner.parent
             names = " ".join(a or b or c for a, b, c in _NAMED.findall(tag[3])).lower() if tag[3] else ""
-            path.append(f"{name} {names}".strip())
+            inner = Element(inner, name, names)
+            open_[name] += 1
     parts.append(html[at:])
     end_block()
     return found

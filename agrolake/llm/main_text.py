@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agrolake.llm.block_labeller import BlockLabeller
-from agrolake.llm.html_blocks import blocks
+from agrolake.llm.html_blocks import Element, blocks, down_to
 from agrolake.llm.labelled import train
 from agrolake.llm.text_arrays import flat_bytes, lower_ascii, mixed, run_hashes, slices, words
 from agrolake.sources.tables import read_table
@@ -33,45 +33,49 @@ OTHER = frozenset(
     "share social related comment comments disqus".split())
 _NAME = re.compile(r"[a-z0-9]+")
 PATH, WORDS = 64, 32
-
-
-def told(path: tuple[str, ...]) -> int | None:
-    """1 or 0 where the markup says that a block is article text or not, else None.  The
-    innermost name counts, but a header inside an article belongs to it."""
-    inside = False
-    said = None
-    for element in path:
-        names = set(_NAME.findall(element))
-        if names & ARTICLE and not names & OTHER:
-            inside, said = True, 1 if said is None else said
-        elif names & OTHER and not (inside and names == {"header"}):
-            said = 0
-    return said
-
-
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Names of the path, hashed with their tag and alone."""
-    out = np.zeros(PATH, np.float32)
-    names = [n.encode() for element in path for n in _NAME.findall(element)]
-    if names:
-        ends = np.cumsum([len(n) for n in names])
-        keys = run_hashes(np.frombuffer(b"".join(names), np.uint8), ends - [len(n) for n in names], ends)
-        for k in range(2):  # two places each, so that two names rarely look alike
-            out[(mixed(keys + np.uint64(k)) % np.uint64(PATH)).astype(int)] = 1
+#: Blocks with their innermost element.
+Page = list[tuple[Element | None, str]]
+
+
+def _told(outer: tuple[bool, int | None], element: Element) -> tuple[bool, int | None]:
+    """Whether an element is inside an article, and what the markup down to it says: 1 for
+    article text, 0 for other text, or nothing.  The innermost name counts, but a header inside an
+    article belongs to it."""
+    inside, said = outer
+    names = set(_NAME.findall(f"{element.tag} {element.names}"))
+    if names & ARTICLE and not names & OTHER:
+        return True, 1 if said is None else said
+    return inside, 0 if names & OTHER and not (inside and names == {"header"}) else said
+
+
+def told(page: Page) -> list[int | None]:
+    """What the markup says of each block."""
+    known: dict[Element | None, tuple[bool, int | None]] = {None: (False, None)}
+    return [down_to(element, known, _told)[1] for element, _ in page]
+
+
+def _path_vector(outer: np.ndarray, element: Element) -> np.ndarray:
+    """Names of all elements down to this one, hashed."""
+    out = outer.copy()
+    names = [n.encode() for n in _NAME.findall(f"{element.tag} {element.names}")]
+    ends = np.cumsum([len(n) for n in names])
+    keys = run_hashes(np.frombuffer(b"".join(names), np.uint8), ends - [len(n) for n in names], ends)
+    for k in range(2):  # two places each, so that two names rarely look alike
+        out[(mixed(keys + np.uint64(k)) % np.uint64(PATH)).astype(int)] = 1
     return out
 
 
-def page_features(pages: list[list[tuple[tuple[str, ...], str]]]) -> np.ndarray:
+def page_features(pages: list[Page]) -> np.ndarray:
     """One row per block: tag path, hashed words, and length."""
     flat = [b for page in pages for b in page]
-    paths: dict[tuple[str, ...], int] = {}
-    of = [paths.setdefault(path, len(paths)) for path, _ in flat]
+    known: dict[Element | None, np.ndarray] = {None: np.zeros(PATH, np.float32)}
+    paths = np.array([down_to(element, known, _path_vector) for element, _ in flat])
     data, offsets = flat_bytes(pa.array([text for _, text in flat], pa.string()))
     found = words(lower_ascii(data), offsets)
     counts = np.bincount(found.rows * WORDS + (found.hashes % np.uint64(WORDS)).astype(np.int64), minlength=len(flat) * WORDS)
     counts = np.sqrt(counts.reshape(-1, WORDS) / np.maximum(np.diff(found.first), 1)[:, None])
     size = np.log1p(np.diff(offsets))[:, None] / 8
-    return np.concatenate([np.array([_path_vector(p) for p in paths])[of], counts, size], axis=1).astype(np.float32)
+    return np.concatenate([paths, counts, size], axis=1).astype(np.float32)
 
 
 def side_by_side(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +96,7 @@ def fit(sample: pa.Table, longest: int = 60, passes: int = 12, hidden_paths: flo
         for page in pages[k:k + at_once]:
             start = draw.integers(max(len(page) - longest, 0) + 1)
             some.append(page[start:start + longest])
-        known = np.array([-1 if (y := told(path)) is None else y for page in some for path, _ in page], np.float32)
+        known = np.array([-1 if y is None else y for page in some for y in told(page)], np.float32)
         x, lengths = page_features(some), np.array([len(p) for p in some])
         x[draw.random(len(x)) < hidden_paths, :PATH] = 0
         (x, mask), (y, _) = side_by_side(x, lengths), side_by_side(known, lengths)
@@ -102,7 +106,7 @@ def fit(sample: pa.Table, longest: int = 60, passes: int = 12, hidden_paths: flo
     return pickle.dumps(model)
 
 
-def article_blocks(model: BlockLabeller, pages: list[list[tuple[tuple[str, ...], str]]]) -> list[np.ndarray]:
+def article_blocks(model: BlockLabeller, pages: list[Page]) -> list[np.ndarray]:
     """Whether each block of each page is main text.  Pages of like length go together."""
     lengths = np.array([len(p) for p in pages])
     out: list[np.ndarray] = [np.zeros(n, bool) for n in lengths]

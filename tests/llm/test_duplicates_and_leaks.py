@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from agrolake.llm import benchmark_leaks as leaks
 from agrolake.llm import near_duplicates as nd
 from agrolake.llm.benchmark_leaks import find_leaks
 from agrolake.llm.components import connected_components
@@ -91,4 +92,25 @@ def test_leaks_of_short_items_and_scripts_without_spaces(spark):
     items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "日本で一番高い山は何ですか"), (3, "中国的首都"), (4, "?!")], "item_id long, text string")
     docs = spark.createDataFrame([(10, "Quiz: who wrote FAUST, and when"), (11, "who wrote of Faust"), (12, "問題。日本で一番高い山は何ですか？富士山です"),
                                   (13, "北京是中国的首都。"), (14, "中国的大首都"), (15, "")], "doc_id long, text string")
-    assert {tuple(r) for r in find_leaks(docs, items).collect()} == {(10, 1, 1.0), (12, 2, 1.0), (13, 3, 1.0)}
+    assert {tuple(r) for r in find_leaks(docs, items).collect()} == {(10, 1, 1.0, 3), (12, 2, 1.0, 13), (13, 3, 1.0, 5)}
+
+
+def test_a_phrase_that_many_items_share_leads_to_none_of_them(spark, monkeypatch):
+    """Made-up questions that begin alike, in documents that only share their beginning."""
+    phrase = "which one of the following statements about this picture is true"
+    items = [f"{phrase} a{i} b{i} c{i} d{i} e{i} f{i}" for i in range(40)]
+    texts = [f"{phrase} or is it not x{i}" for i in range(200)] + [f"so {items[7]} yes", items[8].upper()]
+    docs = spark.createDataFrame([(i, t, "own", 5) for i, t in enumerate(texts)], "doc_id long, text string, shingle string, n_words int")
+    tests = spark.createDataFrame([(i, t, "own", 5) for i, t in enumerate(items)], "item_id long, text string, shingle string, length int")
+    pairs = []
+    keep = leaks.staged
+    monkeypatch.setattr(leaks, "staged", lambda df, name: pairs.append((name, table := keep(df, name))) or table)
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, tests).collect()} == {(200, 7), (201, 8)}
+    assert {r["doc_id"] for r in dict(pairs)["hits"].collect()} == {200, 201}
+
+
+def test_an_item_in_a_very_long_text(spark):
+    words = [f"w{i % 7919}" for i in range(300_000)]
+    item = " ".join(f"q{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, " ".join([*words, item, *words])), (2, " ".join(words))], "doc_id long, text string")
+    assert [r["doc_id"] for r in find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()] == [1]
