@@ -16,8 +16,14 @@ from agrolake.llm.staging import staged
 from agrolake.sources.tables import read_table
 
 
+#: Words of the shortest benchmark item that costs a document its place.  Shorter ones turn up in
+#: clean texts by chance; ``benchmark_leaks.benchmark_leaks`` reports them.
+LEAST_ITEM_WORDS = 8
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier gives less than 0.3."""
+    """Drops documents that the quality classifier gives less than 0.3.  Null texts are scored
+    as empty ones; each row is judged alone, whatever its id."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
     scores = quality_classifier.quality_scores(rows, read_table(spark, tables_dir, "labels"), keep=("document",))
     return scores.filter("score >= 0.3").select("document.*")
@@ -31,7 +37,8 @@ def with_own_keys(docs: DataFrame) -> DataFrame:
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate component (5-word shingles, similarity 0.8):
-    the one with the smallest id."""
+    the one with the smallest id.  Rows count each, even if they share an id or have none, which
+    comes last.  Texts without words, null ones too, have no copies and stay."""
     rows = with_own_keys(docs)
     found = staged(near_duplicates.near_duplicates(rows), "components")
     copies = found.filter("component_id < doc_id").select("doc_id", "component_id")
@@ -45,23 +52,24 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
+    """Drops documents that hold a benchmark item of at least ``LEAST_ITEM_WORDS`` words.  Each
+    row is judged alone, whatever its id; null texts stay."""
     rows = with_own_keys(docs)
-    leaks = staged(benchmark_leaks.find_leaks(rows, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaks")
+    found = benchmark_leaks.find_leaks(rows, read_table(spark, tables_dir, "benchmark"))
+    leaks = staged(found.filter(F.col("n_words") >= LEAST_ITEM_WORDS).select("doc_id").distinct(), "leaks")
     return rows.join(leaks, "doc_id", "left_anti").select("document.*")
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replaces personal data in the texts by its kind, and counts their characters anew."""
-    rest = F.struct(*(docs[c] for c in docs.columns if c != "text"))
-    found = personal_data.redact(personal_data.find_personal_data(docs.select("text", rest.alias("document")), ("text", "document")))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return found.select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
+    """Replaces personal data in the texts by its kind, and counts their characters anew.  All
+    rows stay, and a null text stays null."""
+    found = personal_data.redacted(docs)
+    return found.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else found
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` of each text, once its ids have been decoded
-    and give the text back."""
+    and give the text back.  A null text has no ids; all rows stay."""
     ranks = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     encoded = byte_bpe.encode_documents(docs, ranks, keep=("doc_id", "text"))
     return encoded.select("doc_id", F.when(
