@@ -32,7 +32,7 @@ _BITS = 8
 _LOW = (1 << _BITS) - 1
 #: Known chunks (of 50 characters) that one Python worker keeps; beyond them, it starts afresh
 #: with the next batch.
-MEMO_SIZE = 400_000
+MEMO_SIZE = 250_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -82,7 +82,7 @@ class ByteBpe:
         self._start()
 
     def _start(self) -> None:
-        self.byte_ids = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)])
+        self.byte_ids = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.find = regex.compile(self.split).findall
         self.pieces, self.chunks, self.held = _Pieces(self), {}, 0
@@ -133,7 +133,7 @@ class ByteBpe:
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each two tokens joined, -1 where that is no token."""
         keys, joined = self.joined
-        wanted = left << 32 | right
+        wanted = left.astype(np.int64) << 32 | right
         at = np.searchsorted(keys[:-1], wanted)
         return np.where(keys[at] == wanted, joined[at], -1)
 
@@ -147,10 +147,10 @@ class ByteBpe:
         ends = np.cumsum([len(p) for p in pieces])
         token = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         n = len(token)
-        after, before, gone = np.arange(1, n + 1), np.arange(-1, n), np.zeros(n, bool)
+        after, before, gone = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n, dtype=np.int32), np.zeros(n, bool)
         border = np.zeros(n + 1, bool)
         border[0] = border[ends] = True
-        here = np.full(n, -1)
+        here = np.full(n, -1, np.int32)
         buckets: dict[int, list[np.ndarray]] = {}
         filled, alone = _Filled(), [np.zeros(0, int)]
 
@@ -171,7 +171,7 @@ class ByteBpe:
             return at[(ranks >= 0) & (ranks <= lowest)]
 
         lowest = -1
-        offer(np.arange(n))
+        offer(np.arange(n, dtype=np.int32))
         while filled.top:
             lowest = filled.lowest()
             filled.remove(lowest)
