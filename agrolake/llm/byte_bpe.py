@@ -32,7 +32,7 @@ _BITS = 8
 _LOW = (1 << _BITS) - 1
 #: Known chunks (of 50 characters) that one Python worker keeps; beyond them, it starts afresh
 #: with the next batch.
-MEMO_SIZE = 250_000
+MEMO_SIZE = 100_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -261,9 +261,11 @@ class _Pieces(dict):
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc_id",),
-                     text: str = "text") -> DataFrame:
+                     text: str = "text", decoded: bool = True) -> DataFrame:
     """One row per document: the columns ``keep``, then ``token_ids`` (packed little-endian
     unsigned 32-bit integers), ``n_tokens`` and ``decoded`` (the bytes that the ids give back).
+    Without ``decoded``, the bytes are compared with the text right away, and a difference
+    ends the job.
 
     A null text counts as empty: no ids, no bytes.  Repeated rows are encoded each, and
     other columns of ``docs``, whatever their names, play no part.
@@ -274,18 +276,20 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], keep: tuple[str,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = bpe.value
         for batch in batches:
-            for part in slices(batch, "_text", 8 << 20):
+            for part in slices(batch, "_text", 4 << 20):
                 texts = [x or "" for x in part.column(0).to_pylist()]
                 coder.learn(texts)
                 packed = [coder.encode(x) for x in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[1:], pa.array(packed, pa.binary()), pa.array([len(x) // 4 for x in packed], pa.int64()),
-                     pa.array(map(coder.decode, packed), pa.binary())],
-                    [*part.schema.names[1:], "token_ids", "n_tokens", "decoded"])
-
-    return rows.mapInArrow(encode, T.StructType([
-        *rows.schema.fields[1:], T.StructField("token_ids", T.BinaryType()),
-        T.StructField("n_tokens", T.LongType()), T.StructField("decoded", T.BinaryType())]))
+                columns = [*part.columns[1:], pa.array(packed, pa.binary()), pa.array([len(x) // 4 for x in packed], pa.int64())]
+                if decoded:
+                    columns.append(pa.array(map(coder.decode, packed), pa.binary()))
+                elif any(coder.decode(ids) != x.encode() for ids, x in zip(packed, texts)):
+                    raise ValueError("token ids don't give the text back")
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    schema = T.StructType([*rows.schema.fields[1:], T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType()),
+                           *[T.StructField("decoded", T.BinaryType())] * decoded])
+    return rows.mapInArrow(encode, schema)
 
 
 def token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:

@@ -64,6 +64,7 @@ def test_rows_without_text_and_repeated_rows(spark, ranks):
     docs = spark.createDataFrame([(1, None, 5), (2, "ab ab", 5), (2, "ab ab", 5), (None, "", 5)], "doc_id long, text string, n_tokens int")
     got = encode_documents(docs, ranks).collect()
     assert sorted((r["n_tokens"], bytes(r["decoded"])) for r in got) == [(0, b""), (0, b""), (2, b"ab ab"), (2, b"ab ab")]
+    assert sorted(map(tuple, encode_documents(docs, ranks, decoded=False).select("n_tokens").collect())) == [(0,), (0,), (2,), (2,)]
     with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as f:
         counts = count_tokens(docs, f.read()).collect()
     assert sorted((r["n_bytes"], r["n_tokens"]) for r in counts) == [(0, 0), (0, 0), (5, 2), (5, 2)]
