@@ -20,7 +20,7 @@ from agrolake.operators.readings import (HANDOFF_MEASURES, handoff_rows, latest,
 from agrolake.functions.hours import parse_hour
 from agrolake.plans.weather_jobs import api_candidates, responses
 from agrolake.session import run_dir
-from agrolake.sources.day_tables import merge_days
+from agrolake.sources.day_tables import upsert_days
 from agrolake.sources.tables import read_table
 
 LATEST_COLUMNS = ("sensor_id", "hour", *HANDOFF_MEASURES, "source_file", "exported_at")
@@ -196,18 +196,17 @@ def history_candidates(exports: DataFrame, updates: DataFrame) -> DataFrame:
     return h.unionByName(u).withColumn("day", F.to_date("hour"))
 
 
-def merge_history(exports: DataFrame, log: DataFrame, table_path: str, merged_path: str | None = None) -> DataFrame:
+def merge_history(exports: DataFrame, log: DataFrame, table_path: str) -> DataFrame:
     """Upsert handoff rows and logged responses into the history at ``table_path``, which is
     created if missing; returns the whole history.
 
     Only days that the input touches are read and replaced, so new responses alone cost
-    what they bring.  To finish a run that was stopped, call it again with the same
-    ``merged_path``.
+    what they bring.  A run that was stopped loses no earlier reading: the next one, over
+    whatever input, first finishes what the stopped one had merged.
     """
-    spark = exports.sparkSession
-    merge_days(history_candidates(exports, api_candidates(log)), table_path, merged_path or run_dir(spark, "merged_days"),
-               ["sensor_id", "day", "hour"], HISTORY_ORDER, [*pl.READING_MEASURES, "origin", *HISTORY_ORDER])
-    return spark.read.parquet(table_path).select(*MERGED_COLUMNS)
+    upsert_days(history_candidates(exports, api_candidates(log)), table_path,
+                ["sensor_id", "day", "hour"], HISTORY_ORDER, [*pl.READING_MEASURES, "origin", *HISTORY_ORDER])
+    return exports.sparkSession.read.parquet(table_path).select(*MERGED_COLUMNS)
 
 
 def sensor_history_merge(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

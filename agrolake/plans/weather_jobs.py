@@ -325,25 +325,30 @@ def response_latency(log: DataFrame, retries: DataFrame) -> DataFrame:
     """Per site and day of its calls: calls repeated before a good payload came, calls never
     answered, failed attempts, and the mean wait for the first good payload.
 
-    ``retries`` names the call that each attempt repeats in ``first_response_id``.  A call
-    has a handful of attempts, which are gathered and ordered; copies count once.
+    ``retries`` names the call that each attempt repeats in ``first_response_id``.  Copies count
+    once, and retries without a call don't count.  Payloads are checked once: the attempts are
+    written as narrow rows.  Counts and earliest times combine before they are shuffled, so a
+    call may have any number of attempts.
     """
     def attempts(rows: DataFrame, call: str, is_call: bool) -> DataFrame:
+        rows = rows.filter(F.col(call).isNotNull())
         return pl.check_payloads(rows.select(F.col(call).alias("call_id"), "response_id", "sensor_id", "fetched_at", "status_code", "body")) \
-            .select("call_id", F.when(F.lit(is_call), F.struct("sensor_id", F.to_date("fetched_at").alias("day"))).alias("call"),
-                    F.struct("fetched_at", "response_id", _accepted_flag().alias("good")).alias("attempt"))
-
-    tried = attempts(log, "response_id", True).unionByName(attempts(retries, "first_response_id", False))
-    calls = (tried.groupBy("call_id").agg(F.max("call").alias("call"), F.sort_array(F.collect_set("attempt")).alias("tries"))
-             .filter(F.col("call").isNotNull())
-             .withColumn("good_at", F.expr("array_position(transform(tries, t -> t.good), true)"))
-             .withColumn("wait", F.expr("if(good_at > 0, cast(cast(tries[cast(good_at - 1 as int)].fetched_at - tries[0].fetched_at "
-                                        "as interval second) as decimal(18, 6)), null)")))
-    return (calls.groupBy("call.sensor_id", "call.day")
-            .agg(F.count("*").alias("n_calls"), F.count_if(F.col("good_at") > 1).alias("n_retried"),
-                 F.count_if(F.col("good_at") == 0).alias("n_unanswered"),
-                 F.sum(F.when(F.col("good_at") > 0, F.col("good_at") - 1).otherwise(F.size("tries"))).alias("n_failed_attempts"),
-                 F.avg(F.col("wait").cast("double")).alias("mean_wait_seconds")))
+            .select("call_id", F.struct("fetched_at", "response_id").alias("at"), _accepted_flag().alias("good"),
+                    *(F.when(F.lit(is_call), c).alias(n) for n, c in (("sensor_id", F.col("sensor_id")), ("day", F.to_date("fetched_at")))))
+
+    path = run_dir(log.sparkSession, "attempts")
+    attempts(log, "response_id", True).unionByName(attempts(retries, "first_response_id", False)).distinct().write.parquet(path)
+    tried = log.sparkSession.read.parquet(path)
+    calls = tried.filter("day is not null").select("call_id", "sensor_id", "day")
+    own = tried.select("call_id", "at", "good").join(calls, "call_id")
+    firsts = own.groupBy("call_id", "sensor_id", "day").agg(F.min("at").alias("first"), F.min(F.when(F.col("good"), F.col("at"))).alias("answer"))
+    failed = (own.select("call_id", "at").join(firsts.select("call_id", "answer"), "call_id")
+              .groupBy("call_id").agg(F.count_if(F.col("answer").isNull() | (F.col("at") < F.col("answer"))).alias("failed")))
+    wait = F.expr("cast(cast(answer.fetched_at - first.fetched_at as interval second) as decimal(18, 6))").cast("double")
+    return (firsts.join(failed, "call_id").groupBy("sensor_id", "day")
+            .agg(F.count("*").alias("n_calls"), F.count_if(F.col("answer").isNotNull() & (F.col("failed") > 0)).alias("n_retried"),
+                 F.count_if(F.col("answer").isNull()).alias("n_unanswered"), F.sum("failed").alias("n_failed_attempts"),
+                 F.avg(wait).alias("mean_wait_seconds")))
 
 
 def site_response_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

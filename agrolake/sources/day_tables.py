@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -47,3 +48,29 @@ def merge_days(rows: DataFrame, table_path: str, merged_path: str, keys: Sequenc
     merged = spark.read.parquet(merged_path)
     replace_days(merged, table_path)
     return merged
+
+
+def upsert_days(rows: DataFrame, table_path: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> None:
+    """Merges ``rows`` into the table (see ``merge_days``), creating it if missing.
+
+    May be stopped at any point and started again with other rows: merged days lie in a
+    folder beside the table, and if a run was stopped before all of them were in the table,
+    the next one writes them first.
+    """
+    spark = rows.sparkSession
+    beside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path.rstrip("/") + "-merged")
+    files = beside.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def finished(path: str) -> None:
+        files.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_APPLIED")).close()
+
+    for left in [f.getPath().toString() for f in files.listStatus(beside)] if files.exists(beside) else []:
+        if path_exists(spark, f"{left}/_SUCCESS") and not path_exists(spark, f"{left}/_APPLIED"):
+            replace_days(spark.read.parquet(left), table_path)
+            finished(left)
+    if not path_exists(spark, table_path):
+        return replace_days(latest(rows, keys, order, values), table_path)
+    own = f"{beside.toString()}/{uuid.uuid4().hex}"
+    merge_days(rows, table_path, own, keys, order, values)
+    finished(own)
+    files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own), True)

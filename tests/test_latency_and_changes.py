@@ -24,6 +24,7 @@ def test_waits_and_failed_attempts(spark):
     log = spark.createDataFrame([(1, None, "S", at, 500, None), (1, None, "S", at, 500, None), (2, None, "S", at, 200, GOOD),
                                  (3, None, "S", at, None, None)], schema)
     retries = spark.createDataFrame([(10, 1, "S", later[1], 200, GOOD), (10, 1, "S", later[1], 200, GOOD), (11, 1, "S", later[2], 500, None),
-                                     (12, 3, "S", later[1], 200, "{}"), (13, 99, "S", later[1], 200, GOOD)], schema)
+                                     (12, 3, "S", later[1], 200, "{}"), (13, 99, "S", later[1], 200, GOOD),
+                                     (14, None, "S", later[1], 200, GOOD), (15, None, "S", later[2], 500, None)], schema)
     got = [tuple(r) for r in weather_jobs.response_latency(log, retries).collect()]
     assert got == [("S", dt.date(2030, 1, 1), 3, 1, 1, 3, 45.25)]

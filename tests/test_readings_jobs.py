@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agrolake.plans import load_sql, readings_jobs
+from agrolake.sources import day_tables
 
 from sql_rows import duck_rows
 
@@ -50,6 +51,25 @@ def test_history_takes_responses_that_come_later(spark, sf_dir, scratch_dir):
     assert same.exceptAll(at_once).count() == at_once.exceptAll(same).count() == 0
 
 
+def test_history_survives_a_stopped_merge(spark, sf_dir, scratch_dir, monkeypatch):
+    exports, log = readings_jobs.readings(spark, sf_dir), readings_jobs.responses(spark, sf_dir)
+    path = scratch_dir + "/history"
+    readings_jobs.merge_history(exports, log.filter("response_id % 3 > 0"), path)
+    replace = day_tables.replace_days
+
+    def stopped(rows, table_path):
+        """Leaves the table as a job does that is stopped once it has emptied the days it replaces."""
+        replace(rows.withColumn("sensor_id", F.lit("lost")).dropDuplicates(["day"]), table_path)
+        raise KeyboardInterrupt
+    monkeypatch.setattr(day_tables, "replace_days", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        readings_jobs.merge_history(exports.limit(0), log.filter("response_id % 3 = 0"), path)
+    monkeypatch.setattr(day_tables, "replace_days", replace)
+    after = readings_jobs.merge_history(exports.limit(0), log.filter("response_id % 30 = 0"), path)
+    at_once = readings_jobs.merge_history(exports, log, scratch_dir + "/at_once")
+    assert after.exceptAll(at_once).count() == at_once.exceptAll(after).count() == 0
+
+
 def test_history_leaves_other_days_alone(spark, sf_dir, scratch_dir):
     exports, log = readings_jobs.readings(spark, sf_dir), readings_jobs.responses(spark, sf_dir)
     path = scratch_dir + "/history"
