@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.llm import benchmark_leaks, byte_bpe, near_duplicates, personal_data, quality_classifier
-from agrolake.llm.staging import staged
+from agrolake.sources.staging import staged
 from agrolake.sources.tables import read_table
 
 
