@@ -23,7 +23,7 @@ RULES = {
     "repeats": ("n_repeat_words / (0.3 * n_words)", 1.5),
     "word_length": ("greatest(2 * n_words / word_chars, word_chars / (15 * n_words))", 1.5),
 }
-_SPACES = r"' \t\n\u000B\f\r'"
+_SPACES = r"' \t\n\u000B\u000C\r'"
 #: Positions of 3-word windows whose hash occurs more than once, in order; then the number
 #: of words that these windows cover.
 _REPEATED = """transform(array(sort_array(transform(_windows, (h, i) -> struct(h, i)))), s ->

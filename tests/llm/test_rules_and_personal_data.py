@@ -31,6 +31,13 @@ def test_measures_match_brute_force(spark):
     assert judge_documents(docs.limit(0)).count() == 0
 
 
+def test_only_white_space_is_left_out_of_words(spark):
+    texts = ["fifty effects of\fform feeds", "f\nff f\nf\n\f\n\f", "".join(map(chr, range(1, 128)))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [tuple(r)[:3] + (r["n_dup_lines"],) for r in rules.measures(docs, ("doc_id",)).orderBy("doc_id").collect()] == [
+        (0, 5, 23, 0), (1, 4, 5, 1), (2, 3, 121, 0)]
+
+
 def test_only_habitual_faults_of_a_host_count(spark):
     clean, noisy = " ".join(f"word{i}" for i in range(80)), " ".join(f"word{i}#" for i in range(80))
     rows = [("bad", noisy)] * 40 + [("bad", clean)] * 2 + [("good", clean)] * 40 + [("good", noisy)] * 2 + [("few", noisy)]
