@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from agrolake.operators.neighbours import day_filler
 from agrolake.operators.payload import READING_MEASURES
-from agrolake.operators.places import KM_NEARBY, places_nearby, sound_coordinates
+from agrolake.operators.places import KM_NEARBY, in_cube, in_cubes_within, sound_coordinates
 from agrolake.operators.readings import handoff_rows, latest
 from agrolake.plans.readings_jobs import readings
 from agrolake.session import run_dir
@@ -104,28 +105,24 @@ def fill_from_neighbours(hours: DataFrame, sites: DataFrame, km: float = KM_NEAR
     """Each sensor's series from its first to its last hour, with missing measures taken from the
     nearest other sensor within ``km`` that has them; ``n_filled`` counts them.
 
-    ``hours`` hold one row per sensor hour.  Sensors at one place offer as one, so a farm whose
-    sensors share its coordinates costs no more than a single one.  At equal distance the
-    smaller sensor_id gives.  Filled values never fill others.  Sensors without sound
-    coordinates neither give nor take.
+    ``hours`` hold one row per sensor hour.  At equal distance the smaller sensor_id gives.
+    Filled values never fill others.  Sensors without sound coordinates neither give nor take.
+
+    Readings meet by day and area, and each missing measure looks for the nearest there, so
+    neither many sensors close together nor long gaps multiply the rows that are exchanged.
     """
     sites = sites.filter(sound_coordinates()).select("sensor_id", "latitude", "longitude")
-    known = hours.join(sites, "sensor_id").groupBy("latitude", "longitude", "hour").agg(
-        *[F.min(F.when(F.col(m).isNotNull(), F.struct("sensor_id", m))).alias(m) for m in READING_MEASURES])
-    offers = (known.join(places_nearby(sites.select("latitude", "longitude").distinct(), km), ["latitude", "longitude"])
-              .groupBy(F.col("near_latitude").alias("latitude"), F.col("near_longitude").alias("longitude"), "hour")
-              .agg(*[F.min(F.when(F.col(m).isNotNull(), F.struct("km", f"{m}.sensor_id", f"{m}.{m}")))[m].alias(f"near_{m}")
-                     for m in READING_MEASURES]))
+    area = ["_x", "_y", "_z", "day"]
     hour = F.expr("INTERVAL 1 HOUR")
     following = F.lead("hour").over(Window.partitionBy("sensor_id").orderBy("hour"))
-    series = (hours.withColumn("_last", F.coalesce(following - hour, "hour"))
-              .select("sensor_id", F.col("hour").alias("_read"), *READING_MEASURES,
-                      F.explode(F.sequence("hour", F.greatest("_last", "hour"), hour)).alias("hour"))
-              .select("sensor_id", "hour", *[F.when(F.col("hour") == F.col("_read"), F.col(m)).alias(m) for m in READING_MEASURES]))
-    filled = [F.when(F.col(m).isNull() & F.col(f"near_{m}").isNotNull(), 1).otherwise(0) for m in READING_MEASURES]
-    return (series.join(sites, "sensor_id", "left").join(offers, ["latitude", "longitude", "hour"], "left")
-            .select("sensor_id", "hour", *[F.coalesce(m, f"near_{m}").alias(m) for m in READING_MEASURES],
-                    sum(filled[1:], filled[0]).alias("n_filled")))
+    stretches = (hours.withColumn("_last", F.greatest(F.coalesce(following - hour, "hour"), "hour"))
+                 .withColumn("day", F.explode(F.sequence(F.to_date("hour"), F.to_date("_last"), F.expr("INTERVAL 1 DAY"))))
+                 .join(in_cube(sites, km), "sensor_id", "left").withColumnRenamed("hour", "_read"))
+    known = (hours.filter(F.coalesce(*READING_MEASURES).isNotNull()).withColumn("day", F.to_date("hour"))
+             .join(in_cubes_within(sites, km), "sensor_id"))
+    known = known.select(*[F.col(c).alias(c) for c in known.columns])  # both sides have the columns of ``hours``
+    schema = "sensor_id string, hour timestamp_ntz, " + "".join(f"{m} double, " for m in READING_MEASURES) + "n_filled int"
+    return stretches.groupBy(*area).cogroup(known.groupBy(*area)).applyInArrow(day_filler(READING_MEASURES, km), schema)
 
 
 def neighbour_gap_fill(spark: SparkSession, tables_dir: str, km: float = KM_NEARBY) -> DataFrame:

@@ -1,6 +1,8 @@
 """Series of readings against SQL on the stored tables, and on small rows built here."""
 
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +58,31 @@ def test_places_nearby_wrap_and_meet_at_the_pole(spark):
     pairs = {((r.latitude, r.longitude), (r.near_latitude, r.near_longitude)) for r in found}
     assert len(found) == len(pairs) == 10
     assert (places[0], places[1]) in pairs and (places[3], places[2]) in pairs and (places[4], places[5]) not in pairs
+
+
+def test_gaps_take_the_nearest_value_among_many_sensors(spark):
+    """Made-up sensors at few places, so that many are equally far; the expected rows come from trying all pairs."""
+    draw, first = random.Random(4), dt.datetime(2030, 1, 1, 20)
+    ids = [f"S{i:02}" for i in range(40)]
+    sites = {s: (34 + draw.randrange(8) / 7, 9 + draw.randrange(3) / 7) if i else (None, 9.0) for i, s in enumerate(ids)}
+    rows = {(s, first + dt.timedelta(hours=h)): [None if draw.random() < 0.6 else draw.random() for _ in range(4)]
+            for s in ids for h in range(60) if h in (0, 59) or draw.random() < 0.1}
+    found = readings_series.fill_from_neighbours(
+        spark.createDataFrame([(*k, *v) for k, v in rows.items()], "sensor_id string, hour timestamp_ntz, air_temperature double, "
+                              "air_humidity double, soil_temperature double, soil_moisture double"),
+        spark.createDataFrame([(s, *at) for s, at in sites.items()], "sensor_id string, latitude double, longitude double"))
+
+    def km(a, b):
+        (p, q), (r, s) = [tuple(map(math.radians, sites[x])) for x in (a, b)]
+        return 2 * 6371 * math.asin(math.sqrt(math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2))
+    near = {s: sorted((km(s, o), o) for o in ids[1:] if km(s, o) <= 50) if s != ids[0] else [] for s in ids}
+    expected = {}
+    for s in ids:
+        for hour in (first + dt.timedelta(hours=h) for h in range(60)):
+            own = rows.get((s, hour), [None] * 4)
+            full = [v if v is not None else next((x[m] for _, o in near[s] if (x := rows.get((o, hour))) and x[m] is not None), None)
+                    for m, v in enumerate(own)]
+            expected[s, hour] = (*full, sum(a is None and b is not None for a, b in zip(own, full)))
+    assert {(r.sensor_id, r.hour): tuple(r)[2:] for r in found.collect()} == expected
+    # What is exchanged between tasks doesn't grow with the number of pairs of sensors nearby.
+    assert "near_latitude" not in found._jdf.queryExecution().optimizedPlan().toString()
