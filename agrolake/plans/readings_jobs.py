@@ -204,7 +204,10 @@ def merge_history(exports: DataFrame, log: DataFrame, table_path: str) -> DataFr
     what they bring.  A run that was stopped loses no earlier reading: the next one, over
     whatever input, first finishes what the stopped one had merged.
     """
-    upsert_days(history_candidates(exports, api_candidates(log)), table_path,
+    # Responses unfold to many times their size.  Dealt out by day first, they are sorted in
+    # as many parts as the shuffle has, and not all at once by the task that has read them.
+    candidates = history_candidates(exports, api_candidates(log)).repartition("sensor_id", "day")
+    upsert_days(candidates, table_path,
                 ["sensor_id", "day", "hour"], HISTORY_ORDER, [*pl.READING_MEASURES, "origin", *HISTORY_ORDER])
     return exports.sparkSession.read.parquet(table_path).select(*MERGED_COLUMNS)
 

@@ -114,3 +114,11 @@ def test_approx_temperature_quantiles_rank_error(spark, sf_dir):
             assert positions, (r, q)
             best = min(abs(p - q * n) for p in positions)
             assert best <= 0.01 * n + 1, (r["sensor_id"], q, v, best, n)
+
+
+def test_history_deals_out_candidates_before_sorting_them(spark, sf_dir, scratch_dir, monkeypatch):
+    given = []
+    monkeypatch.setattr(readings_jobs, "upsert_days", lambda rows, path, *how: given.append(day_tables.latest(rows, *how)) or rows.limit(0).write.parquet(path))
+    readings_jobs.merge_history(readings_jobs.readings(spark, sf_dir), readings_jobs.responses(spark, sf_dir), scratch_dir + "/history")
+    plan = given[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
