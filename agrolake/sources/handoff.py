@@ -80,18 +80,22 @@ def monthly_csv_write(readings: DataFrame, path: str) -> None:
     """Write the seven sensor columns to one folder per sensor with one file per month below it.
 
     ``timestamp`` is text that starts with the year and month.  Replaces earlier output.
+    Tasks put their files in place themselves, since one process would take long to move
+    so many; a run that was stopped leaves some of them, but no _SUCCESS file.
     """
     out = readings.select("timestamp", "sensor_id", "air_temperature", _plain_number(F.col("air_humidity")).alias("air_humidity"),
                           "soil_temperature", "soil_moisture", "soil_ph",
                           F.col("sensor_id").alias("sensor"), F.substring("timestamp", 1, 7).alias("month"))
     (out.repartition("sensor", "month").sortWithinPartitions("sensor", "month", "timestamp")
-     .write.mode("overwrite").partitionBy("sensor", "month").options(**_WRITE_OPTIONS).csv(path))
+     .write.mode("overwrite").partitionBy("sensor", "month")
+     .options(**_WRITE_OPTIONS, **{"mapreduce.fileoutputcommitter.algorithm.version": "2"}).csv(path))
 
 
 def monthly_csv_read(spark: SparkSession, path: str) -> DataFrame:
     """The rows of all monthly files, with ``timestamp`` as text."""
     schema = T.StructType([T.StructField("timestamp", T.StringType()), *SENSOR_SCHEMA.fields[1:]])
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path).select(*SENSOR_COLUMNS)
+    # The files hold all columns, so names of folders need not be read as values.
+    return spark.read.schema(schema).options(**_READ_OPTIONS, recursiveFileLookup="true").csv(path).select(*SENSOR_COLUMNS)
 
 
 def catalog_csv_write(catalog: DataFrame, path: str, single_file: bool = False) -> None:

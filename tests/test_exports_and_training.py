@@ -8,6 +8,9 @@ import pytest
 
 from agrolake.plans import collection, image_training, load_sql, readings_exports, weather_jobs
 
+SENSOR_SCHEMA = ("timestamp string, sensor_id string, air_temperature double, air_humidity double, soil_temperature double, "
+                 "soil_moisture double, soil_ph double")
+
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
 def test_jobs_match_sql(spark, same_rows, request, which, scratch_dir):
@@ -36,6 +39,13 @@ def test_monthly_files_have_headers_and_a_folder_per_sensor(spark, scratch_dir):
             "timestamp,sensor_id,air_temperature,air_humidity,soil_temperature,soil_moisture,soil_ph", "2030-01-01T00:00,S1,1.0,61,,0.1,6.5"]
 
 
+def test_names_of_folders_play_no_part_in_reading_monthly_files(spark, scratch_dir):
+    rows = spark.createDataFrame([("2030-01-01T00:00", "s1", 1.0, 61.0, None, 0.1, 6.5)], SENSOR_SCHEMA)
+    readings_exports.monthly_csv_write(rows, scratch_dir + "/months/sensors")
+    readings_exports.monthly_csv_write(rows, scratch_dir + "/months/year=2030/sensors")
+    assert [tuple(r) for r in readings_exports.monthly_csv_read(spark, scratch_dir + "/months").collect()] == [tuple(rows.first())] * 2
+
+
 def test_forecasts_meet_the_latest_report(spark):
     day = dt.datetime(2030, 1, 2, 12)
     calls = [(1, day, day + dt.timedelta(hours=13), 10.0), (2, day, day + dt.timedelta(hours=13), 14.0),  # forecasts for the next day
